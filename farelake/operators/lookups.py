@@ -1,0 +1,15 @@
+"""Size-checked broadcast for lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups (airports, holiday calendars, per-class statistics) stay far below
+# this; anything larger is left to Spark's shuffle joins.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark df for broadcast only when its row count is proven to be at most max_rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
