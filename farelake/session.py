@@ -7,6 +7,7 @@ over different inputs never mix.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,19 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    On a cluster the setting is required. A single-machine session (local
+    master) without it gets a fresh temporary folder, since there every
+    executor shares the machine's disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("farelake jobs need spark.checkpoint.dir set to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("farelake jobs need spark.checkpoint.dir set to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

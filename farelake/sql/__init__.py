@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, used to test them.
+
+Each ``<name>.sql`` file computes the report ``<name>`` from the source tables
+registered as views under their table names.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
