@@ -38,3 +38,8 @@ def watched_routes(spark: SparkSession, root: str) -> DataFrame:
 
 def holiday_rules(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "holiday_rules")
+
+
+def stream_path(root: str, name: str) -> str:
+    """A file-stream source path for one table file (the stream source needs a directory or a glob)."""
+    return f"{root.rstrip('/')}/{name}[.]parquet"
