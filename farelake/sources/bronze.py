@@ -67,7 +67,7 @@ def write_landing(docs: DataFrame, root: str) -> None:
     overwrite), so landing the same documents again never doubles a folder.
     """
     (docs.select(*[f.name for f in DOCUMENT_SCHEMA.fields])
-     .repartition(*LANDING_PARTITIONS)
+     .hint("rebalance", *LANDING_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*LANDING_PARTITIONS).json(root))
 

@@ -24,15 +24,25 @@ def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    A REBALANCE hint (not a plain repartition) lets adaptive execution split a
+    hot partition value, e.g. a route holding a third of all rows, over several
+    tasks and files while still writing few files per folder.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in df; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -48,7 +58,7 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     if table_exists(spark, path):
         existing = spark.read.parquet(path).select(*keys).distinct()
         df = df.join(existing, keys, "left_anti")
-    writer = df.write.mode("append")
+    writer = clustered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
