@@ -55,18 +55,21 @@ def _verified_class_prices(spark: SparkSession, root: str) -> DataFrame:
     return verified_prices(common.verified(spark, root), ["route", "departure_date"])
 
 
-def cheapest_departures_top3(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The k cheapest verified departure dates per route, class and departure month."""
-    prices = _verified_class_prices(spark, root).withColumns(
-        {"year": F.year("departure_date"), "month": F.month("departure_date")})
+def cheapest_dates(prices: DataFrame, k: int = 3) -> DataFrame:
+    """Per route, class and departure month: the k cheapest dates, ties to the earlier date."""
+    prices = prices.withColumns({"year": F.year("departure_date"), "month": F.month("departure_date")})
     w = Window.partitionBy("route", "fare_class", "year", "month").orderBy("price", "departure_date")
     return (prices.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("route", "fare_class", "year", "month", "rank", "departure_date", "price"))
 
 
-def fare_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
-    """Each verified price against the previous verified departure date of its route and class."""
-    prices = _verified_class_prices(spark, root)
+def cheapest_departures_top3(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k cheapest verified departure dates per route, class and departure month."""
+    return cheapest_dates(_verified_class_prices(spark, root), k)
+
+
+def previous_date_change(prices: DataFrame) -> DataFrame:
+    """Each price against the previous date of its route and class (gaps allowed)."""
     w = Window.partitionBy("route", "fare_class").orderBy("departure_date")
     rows = prices.withColumns({"prev_departure_date": F.lag("departure_date").over(w),
                                "prev_price": F.lag("price").over(w)})
@@ -77,15 +80,25 @@ def fare_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
                        .alias("pct_change"))
 
 
-def fare_rolling_week_average(spark: SparkSession, root: str) -> DataFrame:
-    """Mean verified price over the seven calendar days ending at each departure date."""
-    prices = _verified_class_prices(spark, root).withColumn("_day", F.unix_date("departure_date"))
-    w = Window.partitionBy("route", "fare_class").orderBy("_day").rangeBetween(-6, 0)
+def fare_day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each verified price against the previous verified departure date of its route and class."""
+    return previous_date_change(_verified_class_prices(spark, root))
+
+
+def rolling_week_average(prices: DataFrame, days: int = 7) -> DataFrame:
+    """Mean price over the ``days`` calendar days ending at each date (a range frame over day numbers)."""
+    prices = prices.withColumn("_day", F.unix_date("departure_date"))
+    w = Window.partitionBy("route", "fare_class").orderBy("_day").rangeBetween(-(days - 1), 0)
     return prices.select("route", "fare_class", "departure_date", "price",
                          F.count(F.lit(1)).over(w).cast("int").alias("days_in_window"),
                          F.avg("price").over(w).cast("double").alias("avg_7d"))
 
 
+def fare_rolling_week_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean verified price over the seven calendar days ending at each departure date."""
+    return rolling_week_average(_verified_class_prices(spark, root))
+
+
 def cabin_price_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean premium-cabin price over mean economy price, per route."""
     v = common.verified(spark, root)
@@ -95,21 +108,25 @@ def cabin_price_ratio(spark: SparkSession, root: str) -> DataFrame:
                       *[(F.col(f"_avg_{c}") / F.col("_avg_economy")).alias(f"{c}_ratio") for c in PRICE_COLUMNS[1:]])
 
 
-def daily_fare_series_fill(spark: SparkSession, root: str) -> DataFrame:
+def fill_daily(verified: DataFrame) -> DataFrame:
     """A row for every calendar day of each route's verified span, carrying the last known prices forward.
 
     Each verified date is expanded to the days until the route's next verified
     date (a generator over one row, no join), so the work is linear in output.
     """
-    v = common.verified(spark, root)
     w = Window.partitionBy("route").orderBy("departure_date")
-    spans = v.withColumn("_next", F.lead("departure_date").over(w))
+    spans = verified.withColumn("_next", F.lead("departure_date").over(w))
     last_day = F.coalesce(F.date_sub("_next", 1), F.col("departure_date"))
     days = spans.withColumn("day", F.explode(F.sequence("departure_date", last_day)))
     return days.select("route", F.col("day").alias("departure_date"), F.col("departure_date").alias("source_date"),
                        (F.col("day") != F.col("departure_date")).alias("filled"), *PRICE_COLUMNS)
 
 
+def daily_fare_series_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Complete daily price series per route from its verified fares."""
+    return fill_daily(common.verified(spark, root))
+
+
 def fare_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of observed prices per route and class."""
     obs = common.unique_observations(spark, root)
