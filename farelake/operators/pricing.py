@@ -24,7 +24,7 @@ def monthly_baseline(prices: DataFrame) -> DataFrame:
     """Average price per route, currency, class and month of year (rows = prices averaged)."""
     return (prices.withColumn("month", F.month("departure_date"))
             .groupBy(*BASELINE_KEY)
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg("price").cast("double").alias("avg_price")))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("price").cast("double")).alias("avg_price")))
 
 
 def deviation(price: Column, baseline: Column) -> Column:

@@ -15,7 +15,7 @@ LEAD_BUCKETS = [("0-6", 0, 6), ("7-13", 7, 13), ("14-29", 14, 29), ("30-59", 30,
 
 
 def _avg_double(c: str = "price"):
-    return F.avg(c).cast("double")
+    return F.avg(F.col(c).cast("double"))
 
 
 def route_monthly_fare_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +91,7 @@ def rolling_week_average(prices: DataFrame, days: int = 7) -> DataFrame:
     w = Window.partitionBy("route", "fare_class").orderBy("_day").rangeBetween(-(days - 1), 0)
     return prices.select("route", "fare_class", "departure_date", "price",
                          F.count(F.lit(1)).over(w).cast("int").alias("days_in_window"),
-                         F.avg("price").over(w).cast("double").alias("avg_7d"))
+                         F.avg(F.col("price").cast("double")).over(w).alias("avg_7d"))
 
 
 def fare_rolling_week_average(spark: SparkSession, root: str) -> DataFrame:
