@@ -1,5 +1,4 @@
 import datetime as dt
-from decimal import Decimal
 
 from farelake.operators.holidays import enrich_holidays, holiday_calendar
 from farelake.operators.star import dim_date
@@ -70,4 +69,3 @@ def test_enrichment_keeps_row_count(spark, data_dir):
     root = f"{data_dir}/odd"
     verified = common.verified(spark, root)
     assert holidays.enriched(spark, root).count() == verified.count()
-    assert Decimal  # prices pass through unchanged (checked by the reference SQL tests)
