@@ -26,25 +26,30 @@ def flatten_offers(docs: DataFrame, extra: tuple[str, ...] = (), with_metric_cou
 
     ``extra`` names further document columns to carry along (e.g. ``landed_at``).
     """
-    exploded = docs.select("doc_id", "route", "fetched_at", *extra,
-                           F.posexplode("data").alias("pos", "offer"))
+    # Zip only the leaf fields used, so the Parquet scan prunes the rest of each element.
+    fields = F.arrays_zip(
+        F.col("data.origin.iataCode").alias("origin"), F.col("data.destination.iataCode").alias("destination"),
+        F.col("data.departureDate").alias("departure_date"), F.col("data.currencyCode").alias("currency"),
+        F.col("data.oneWay").alias("one_way"),
+        F.transform(F.col("data.priceMetrics"), lambda m: m["amount"]).alias("amounts"))
+    exploded = docs.select("doc_id", "route", "fetched_at", *extra, F.posexplode(fields).alias("pos", "offer"))
     offer = F.col("offer")
-    metrics = offer["priceMetrics"]
+    amounts = offer["amounts"]
     columns: list[Column] = [
         F.col("doc_id"),
         (F.col("pos") + 1).cast("int").alias("element_no"),
         F.col("route"),
         F.col("fetched_at"),
-        clean_code(offer["origin"]["iataCode"]).alias("origin"),
-        clean_code(offer["destination"]["iataCode"]).alias("destination"),
-        strict_iso_date(offer["departureDate"]).alias("departure_date"),
-        clean_code(offer["currencyCode"]).alias("currency_code"),
-        offer["oneWay"].alias("one_way"),
+        clean_code(offer["origin"]).alias("origin"),
+        clean_code(offer["destination"]).alias("destination"),
+        strict_iso_date(offer["departure_date"]).alias("departure_date"),
+        clean_code(offer["currency"]).alias("currency_code"),
+        offer["one_way"].alias("one_way"),
     ]
-    columns += [parse_amount(F.get(metrics, i)["amount"]).alias(name) for i, name in enumerate(PRICE_COLUMNS)]
+    columns += [parse_amount(F.get(amounts, i)).alias(name) for i, name in enumerate(PRICE_COLUMNS)]
     columns += [F.col(c) for c in extra]
     if with_metric_count:
-        columns.append(F.when(metrics.isNotNull(), F.size(metrics)).otherwise(F.lit(0)).alias("price_metric_count"))
+        columns.append(F.when(amounts.isNotNull(), F.size(amounts)).otherwise(F.lit(0)).alias("price_metric_count"))
     return exploded.select(*columns)
 
 
