@@ -55,8 +55,12 @@ def clip(x: Column, lo: float, hi: float) -> Column:
 
 
 def money_round(x: Column) -> Column:
-    """Round half up to two decimals and store as money."""
-    return F.round(x, 2).cast(MONEY)
+    """Round half up to two decimals and store as money.
+
+    The double is first taken to 9 decimals, so a product such as
+    261.19 * 1.5 (391.78499999... in binary) rounds as the exact 391.785 does.
+    """
+    return F.round(x.cast("decimal(38,9)"), 2).cast(MONEY)
 
 
 def hash_bucket(text: Column, buckets: int = 100) -> Column:
