@@ -30,9 +30,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes of the words between ``separators``, with A-Z taken as a-z."""
+    """Hashes of the words between ``separators``, with A-Z taken as a-z.
 
-    def __init__(self, separators: bytes = WHITESPACE):
+    With ``numbers_alike``, all words that hold an ASCII digit have the same hash.
+    """
+
+    def __init__(self, separators: bytes = WHITESPACE, numbers_alike: bool = False):
+        self.numbers_alike = numbers_alike
         codes = _MIX.copy()
         codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
         codes[list(separators)] = 0
@@ -52,7 +56,11 @@ class WordHasher:
         if len(data) > len(self.up):  # a single word longer than a window
             self.up, self.down = _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2**64), len(data))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.codes[data] * self.up[:len(data)], dtype=np.uint64)])
-        return starts, mixed((total[ends] - total[starts]) * self.down[starts])
+        hashes = mixed((total[ends] - total[starts]) * self.down[starts])
+        if self.numbers_alike:
+            digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
+            hashes[digits[ends] > digits[starts]] = 1
+        return starts, hashes
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and the bounds of each text's words in them (one more than texts)."""
