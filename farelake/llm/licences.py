@@ -74,7 +74,7 @@ def _vectors(texts: list[str]) -> list:
     order = np.argsort(owner, kind="stable")
     cuts = np.searchsorted(owner[order], np.arange(len(texts) + 1))
     counted = [np.unique(feature[order[a:b]], return_counts=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return [Vectors.sparse(FEATURES, at, n / n.sum()) for at, n in counted]
+    return [Vectors.sparse(FEATURES, at, n / np.sqrt(n.sum())) for at, n in counted]
 
 
 def _variations(notice: str, prose: list[str], rng: np.random.Generator) -> list[str]:
@@ -99,7 +99,7 @@ class LicenceModel:
         feature, owner = _features(words, bounds)
         n = np.maximum(np.bincount(owner, minlength=len(bounds) - 1), 1)
         score = np.stack([np.bincount(owner, column[feature], len(bounds) - 1) for column in self.weights], axis=1)
-        score = score / n[:, None] + self.intercept
+        score = score / np.sqrt(n)[:, None] + self.intercept
         odds = np.exp(score - score.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -139,7 +139,7 @@ def train_licence_model(docs: DataFrame, id_column: str = "doc_id", text_column:
     spark = docs.sparkSession
     data = spark.createDataFrame([(float(label), vector) for (_, label), vector in zip(rows, vectors, strict=True)],
                                  ["label", "features"]).coalesce(1)
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, standardization=False).fit(data)
+    fitted = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=30, standardization=False).fit(data)
     model = LicenceModel(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray(), 0.5)
     if kept:
         chance = model.probabilities(*hasher(pa.array(kept, pa.string())))[:, :UNKNOWN].max(axis=1)
