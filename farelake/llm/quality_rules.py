@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.staging import staged
+
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 
@@ -55,7 +57,7 @@ def _with_repeated_words(counted: DataFrame) -> DataFrame:
 
 
 def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Measurements and failed rules of each document.
+    """Measure every document, judge it by all rules, and store the ledger in the shared folder.
 
     Returns a row for each row of ``docs``: the id, ``n_words`` (runs of anything but
     ASCII white space), ``word_chars`` (code points in words), ``n_symbols`` (any of
@@ -76,7 +78,7 @@ def rule_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     measured = _with_repeated_words(counted)
     failed = sum((F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())), F.lit(0))
-    return measured.withColumn("failed", failed.cast("bigint"))
+    return staged(measured.withColumn("failed", failed.cast("bigint")), "ledger")
 
 
 def passes(policy: str) -> Column:
