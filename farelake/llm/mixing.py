@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farelake.llm.quality_rules import BLANK_RUN, BLANKS
 from farelake.llm.staging import staged
 
-EXACT_WORDS = 100_000  # remaining budget that the dynamic programming fits; larger documents fill the rest before it
+EXACT_WORDS = 100_000  # last part of a budget, which the dynamic programming fits
 BUCKETS = 1024
 
 
@@ -50,15 +50,16 @@ def source_targets(totals: DataFrame, weights: Sequence[float], most: int) -> Da
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that they sum to ``budget``, or as near below it as found.
 
-    All sizes give about the same share first. Bounded-knapsack dynamic programming
-    over the documents left then fits what remains of the budget.
+    All sizes give about the same share first, up to the last ``EXACT_WORDS``.
+    Bounded-knapsack dynamic programming over the documents left then fits the rest.
     """
     order = np.argsort(-sizes)
     sizes, counts, taken = sizes[order].tolist(), counts[order].tolist(), [0] * len(sizes)
     total, carry, rest = sum(s * c for s, c in zip(sizes, counts, strict=True)), 0.0, budget
+    shared = max(0, budget - EXACT_WORDS)
     for k, (size, count) in enumerate(zip(sizes, counts, strict=True)):
         if size:
-            due = size * count * budget / total + carry
+            due = size * count * shared / total + carry
             taken[k] = max(0, min(count, int(due // size), rest // size))
             carry, rest = due - taken[k] * size, rest - taken[k] * size
     for k, size in enumerate(sizes):

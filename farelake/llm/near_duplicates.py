@@ -166,6 +166,8 @@ def _rare_tokens(batches: Iterator[pa.RecordBatch], words: int, percent: int, ra
 
 def _collapsed(entries: np.ndarray) -> np.ndarray:
     """One entry for each token and owner, which stands for the widest reach of those it replaces."""
+    if not len(entries):
+        return entries
     entries = entries[np.lexsort((entries["owner"], entries["token"]))]
     first = np.flatnonzero(np.concatenate([[True], (entries["token"][1:] != entries["token"][:-1])
                                            | (entries["owner"][1:] != entries["owner"][:-1])]))
