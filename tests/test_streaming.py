@@ -4,7 +4,7 @@ import os
 from farelake.operators.offers import OFFER_COLUMNS, distinct_offers, flatten_offers
 from farelake.operators.quotes import QUOTE_COLUMNS, first_arrivals
 from farelake.streaming import jobs
-from farelake.streaming.sinks import latest_per_key
+from farelake.streaming.sinks import write_batch
 from helpers import document, documents_df, element, ts
 from test_quotes import QUOTE_SCHEMA, quote
 
@@ -70,7 +70,26 @@ def test_landing_volume_counts_distinct_on_time_documents(spark, scratch):
     source = f"{scratch}/landing"
     land_files(spark, [documents_df(spark, a) for a in arrivals], source)
     jobs.landing_volume(spark, f"{source}/*", f"{scratch}/counts", f"{scratch}/late", f"{scratch}/cp", max_files=1)
-    counts = latest_per_key(spark.read.parquet(f"{scratch}/counts"), ["route", "window_start"])
+    counts = jobs.landed_counts(spark.read.parquet(f"{scratch}/counts"), ["route", "window_start"])
     got = sorted((r.window_start, r.documents) for r in counts.collect())
     assert got == [(dt.datetime(2023, 6, 1, 10), 2), (dt.datetime(2023, 6, 1, 11), 1)]
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/late").collect()] == [5]
+
+
+def test_quote_redelivered_after_a_week_gives_no_second_row(spark, scratch):
+    first = ts(2024, 5, 1, 9)
+    for batch, times in enumerate([[first], [first + dt.timedelta(days=9)]]):
+        fresh = jobs.new_first_arrivals(spark, spark.createDataFrame([quote(1, t) for t in times], QUOTE_SCHEMA), f"{scratch}/seen", batch)
+        write_batch(fresh, f"{scratch}/seen", batch, ["ingest_date"])
+    assert [r.ingested_at for r in spark.read.parquet(f"{scratch}/seen").collect()] == [dt.datetime(2024, 5, 1, 9)]
+
+
+def test_late_fetch_attempts_count(spark, scratch):
+    schema = "route string, started_at timestamp, http_status int"
+    t = ts(2024, 5, 1, 9, 5)
+    frames = [[("A-B", t, 500)], [("A-B", t + dt.timedelta(days=3), 200)], [("A-B", t, None), ("A-B", t, 200)]]
+    land_files(spark, [spark.createDataFrame(rows, schema) for rows in frames], f"{scratch}/attempts")
+    jobs.fetch_failure_windows(spark, f"{scratch}/attempts/*", spark.createDataFrame([], schema).schema, f"{scratch}/windows",
+                               f"{scratch}/cp", max_files=1)
+    total = spark.read.parquet(f"{scratch}/windows").where("day(window_start) = 1").agg({"attempts": "sum", "failures": "sum"})
+    assert sorted(total.first()) == [2, 3]
