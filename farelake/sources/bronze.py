@@ -32,6 +32,8 @@ SERVICE_ERROR = StructType([
 META = StructType([StructField("count", IntegerType()),
                    StructField("links", StructType([StructField("self", StringType())]))])
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # keeps microseconds
+
 # Landing partition columns, in folder order.
 LANDING_PARTITIONS = ("year", "route", "month")
 
@@ -69,13 +71,31 @@ def write_landing(docs: DataFrame, root: str) -> None:
     (docs.select(*[f.name for f in DOCUMENT_SCHEMA.fields])
      .hint("rebalance", *LANDING_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*LANDING_PARTITIONS).json(root))
+     .partitionBy(*LANDING_PARTITIONS).option("timestampFormat", TIMESTAMP_FORMAT).json(root))
+
+
+def landing_exists(spark: SparkSession, root: str) -> bool:
+    """Whether the landing zone's folder is there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def append_landing(docs: DataFrame, root: str) -> None:
+    """Land the documents whose request and page the landing zone lacks; files already there stay.
+
+    Landing one fetch run again adds nothing, and a later run adds to the months of earlier ones.
+    """
+    key = ["request_id", "page"]
+    if landing_exists(docs.sparkSession, root):
+        docs = docs.join(read_landing(docs.sparkSession, root).select(*key).distinct(), key, "left_anti")
+    (docs.select(*[f.name for f in DOCUMENT_SCHEMA.fields]).hint("rebalance", *LANDING_PARTITIONS)
+     .write.mode("append").option("timestampFormat", TIMESTAMP_FORMAT).partitionBy(*LANDING_PARTITIONS).json(root))
 
 
 def _landing_reader(spark: SparkSession, tolerant: bool):
     reader = (spark.read.schema(StructType(FILE_SCHEMA.fields + [
         StructField("year", IntegerType()), StructField("route", StringType()), StructField("month", IntegerType())]))
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+        .option("timestampFormat", TIMESTAMP_FORMAT))
     if tolerant:
         reader = (reader.option("mode", "PERMISSIVE")
                   .option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true"))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.bronze import FILE_SCHEMA, write_landing
+from farelake.sources.bronze import FILE_SCHEMA, append_landing
 
 MAX_ATTEMPTS = 10
 RETRY_WAIT_SECONDS = 30.0
@@ -113,5 +113,5 @@ def pages_as_documents(fetched: DataFrame) -> DataFrame:
 
 
 def land_fetched(fetched: DataFrame, landing_root: str) -> None:
-    """Write received pages into the landing zone (folders are replaced, so a rerun does not double them)."""
-    write_landing(pages_as_documents(fetched), landing_root)
+    """Add received pages to the landing zone; pages of earlier runs stay, and a rerun doesn't double its own."""
+    append_landing(pages_as_documents(fetched), landing_root)

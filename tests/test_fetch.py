@@ -4,7 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
+from farelake.sources.bronze import append_landing, read_landing
 from farelake.sources.fetch import fetch_one, fetch_pages, pages_as_documents
+from helpers import document, documents_df, element, ts
 
 
 def made_up_transport():
@@ -45,3 +47,14 @@ def test_fetch_pages_distributed(spark):
     docs = pages_as_documents(fetched).collect()
     assert sorted((d.request_id, d.year, d.month, d.data[0].priceMetrics[0].amount) for d in docs) == [
         (1, 2024, 7, "10.00"), (1, 2024, 7, "10.00"), (2, 2024, 7, "10.00")]
+
+
+def test_a_second_run_keeps_the_first_and_a_rerun_adds_nothing(spark, scratch):
+    element_ = element(date="2024-07-01")
+    moment = ts(2024, 6, 1, 12, 0, 0, 123456)
+    runs = [documents_df(spark, [document(k, [element_], request_id=k, fetched=moment)]) for k in (1, 2)]
+    for run in (runs[0], runs[1], runs[1]):
+        append_landing(run, f"{scratch}/raw")
+    landed = read_landing(spark, f"{scratch}/raw").collect()
+    assert sorted(r.request_id for r in landed) == [1, 2]
+    assert {r.fetched_at.microsecond for r in landed} == {123456}
