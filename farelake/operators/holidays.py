@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import easter_sunday, fixed_date, nth_weekday
-from farelake.operators.lookups import broadcast_if_small
 
 # Years the calendar covers by default: every departure and travel year in use.
 CALENDAR_YEARS = (2018, 2026)
@@ -67,7 +66,7 @@ def enrich_holidays(fares: DataFrame, airports: DataFrame, calendar: DataFrame,
     One output row per input row: the lookup is unique on (code, date), and
     unknown airports or dates simply find no match (flags false, names null).
     """
-    lookup = broadcast_if_small(airport_holidays(airports, calendar))
+    lookup = airport_holidays(airports, calendar)
     origin = lookup.select(F.col("iata_code").alias("_o_code"), F.col("holiday_date").alias("_o_date"),
                            F.col("holiday_name").alias("origin_holiday_name"))
     dest = lookup.select(F.col("iata_code").alias("_d_code"), F.col("holiday_date").alias("_d_date"),
@@ -89,7 +88,7 @@ def enrich_holidays(fares: DataFrame, airports: DataFrame, calendar: DataFrame,
 def holiday_flag(df: DataFrame, airports: DataFrame, calendar: DataFrame, date_column: str,
                  origin: str = "origin", destination: str = "destination") -> DataFrame:
     """Add ``holiday_flag`` = 1 when ``date_column`` is a holiday at either airport, else 0."""
-    lookup = broadcast_if_small(airport_holidays(airports, calendar).select("iata_code", "holiday_date"))
+    lookup = airport_holidays(airports, calendar).select("iata_code", "holiday_date")
     o = lookup.select(F.col("iata_code").alias("_ho_code"), F.col("holiday_date").alias("_ho_date"))
     d = lookup.select(F.col("iata_code").alias("_hd_code"), F.col("holiday_date").alias("_hd_date"))
     joined = (df.join(o, (F.col(origin) == F.col("_ho_code")) & (F.col(date_column) == F.col("_ho_date")), "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import clean_code, normalise_fare_class, route_of, utc_date
 from farelake.operators.holidays import holiday_flag
-from farelake.operators.lookups import broadcast_if_small
 
 QUOTE_COLUMNS = ["quote_id", "submitted_at", "ingested_at", "origin", "destination", "fare_class", "booking_date",
                  "travel_date", "price", "currency_code", "channel"]
@@ -38,7 +37,7 @@ def normalise_quotes(quotes: DataFrame) -> DataFrame:
 
 def validate_quotes(quotes: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``reasons`` (failed checks in a fixed order) and ``valid`` to normalised quotes."""
-    known = broadcast_if_small(airports.select("iata_code").distinct())
+    known = airports.select("iata_code").distinct()
     o = known.select(F.col("iata_code").alias("_known_o"))
     d = known.select(F.col("iata_code").alias("_known_d"))
     joined = (quotes.join(o, F.col("origin") == F.col("_known_o"), "left")

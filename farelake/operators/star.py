@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.lookups import broadcast_if_small
 
 UNKNOWN_AIRPORT = "Unknown"
 
@@ -31,8 +30,8 @@ def airport_codes(fares: DataFrame) -> DataFrame:
 
 def dim_airport(enriched: DataFrame, airports: DataFrame) -> DataFrame:
     """Every code seen, with its trimmed display name or 'Unknown'."""
-    names = broadcast_if_small(airports.select(
-        "iata_code", F.regexp_replace("airport_name", r"^\s+|\s+$", "").alias("_name")))
+    names = airports.select(
+        "iata_code", F.regexp_replace("airport_name", r"^\s+|\s+$", "").alias("_name"))
     return airport_codes(enriched).join(names, "iata_code", "left").select(
         "iata_code", F.coalesce("_name", F.lit(UNKNOWN_AIRPORT)).alias("airport_name"))
 
@@ -65,7 +64,7 @@ def fact_flight(enriched: DataFrame, airport_dim: DataFrame) -> DataFrame:
 
     The airport dimension is joined twice, in its origin and destination roles.
     """
-    dim = broadcast_if_small(airport_dim)
+    dim = airport_dim
     origin = dim.select(F.col("iata_code").alias("origin_code"), F.col("airport_name").alias("origin_airport_name"))
     dest = dim.select(F.col("iata_code").alias("destination_code"),
                       F.col("airport_name").alias("destination_airport_name"))

@@ -67,7 +67,7 @@ def bronze_tolerant_read(spark: SparkSession, root: str, years=VERIFIED_YEARS) -
     read = read_landing(spark, landing, tolerant=True)
     _, rejected = split_error_documents(read.where(F.col("year").isin(list(years))))
     overwrite_partitions(rejected.select("doc_id", "route", "year", "month", "fetched_at", "landed_at",
-                                         F.col("errors")[0]["title"].alias("error_title")),
+                                         F.get("errors", F.lit(0))["title"].alias("error_title")),
                          f"{folder}/quarantine", ["route"])
     all_routes = read.select("route").distinct()
     in_years = read.where(F.col("year").isin(list(years)))

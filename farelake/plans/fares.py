@@ -105,7 +105,7 @@ def cabin_price_ratio(spark: SparkSession, root: str) -> DataFrame:
     out = v.groupBy("route", F.year("departure_date").alias("year"), F.month("departure_date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), *[_avg_double(c).alias(f"_avg_{c}") for c in PRICE_COLUMNS])
     return out.select("route", "year", "month", "rows",
-                      *[(F.col(f"_avg_{c}") / F.col("_avg_economy")).alias(f"{c}_ratio") for c in PRICE_COLUMNS[1:]])
+                      *[F.try_divide(f"_avg_{c}", "_avg_economy").alias(f"{c}_ratio") for c in PRICE_COLUMNS[1:]])
 
 
 def fill_daily(verified: DataFrame) -> DataFrame:

@@ -78,4 +78,4 @@ def holiday_fare_premium(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("is_holiday_route") == 0).alias("other_days"),
         F.avg(F.when(F.col("is_holiday_route") == 1, price)).alias("holiday_avg_price"),
         F.avg(F.when(F.col("is_holiday_route") == 0, price)).alias("other_avg_price"))
-    return out.withColumn("premium", F.col("holiday_avg_price") / F.col("other_avg_price") - 1)
+    return out.withColumn("premium", F.try_divide("holiday_avg_price", "other_avg_price") - 1)

@@ -33,12 +33,16 @@ def split_valid_offers(validated: DataFrame, folder: str) -> tuple[str, str]:
     return valid_path, reject_path
 
 
+# Columns that the validation report reads from its two tables.
+REPORTED = "doc_id bigint, element_no int, route string, reasons array<string>"
+
+
 def offer_schema_validation(spark: SparkSession, root: str) -> DataFrame:
     """Required-field check of every offer; valid offers and rejects land in separate tables."""
     valid_path, reject_path = split_valid_offers(validated_offers(spark, root), job_folder(spark, "offer_validation"))
-    valid = read_layer(spark, valid_path).select("doc_id", "element_no", "route", F.lit(True).alias("valid"),
+    valid = read_layer(spark, valid_path, schema=REPORTED).select("doc_id", "element_no", "route", F.lit(True).alias("valid"),
                                                  F.array().cast("array<string>").alias("reasons"))
-    rejected = read_layer(spark, reject_path).select("doc_id", "element_no", "route", F.lit(False).alias("valid"),
+    rejected = read_layer(spark, reject_path, schema=REPORTED).select("doc_id", "element_no", "route", F.lit(False).alias("valid"),
                                                      "reasons")
     return valid.unionByName(rejected)
 

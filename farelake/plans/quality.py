@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import PRICE_COLUMNS, clean_code, micros_between
-from farelake.operators.lookups import broadcast_if_small
 from farelake.operators.offers import distinct_offers, flatten_offers
-from farelake.operators.quality import duplicate_keys, duplicate_rows, null_counts, quality_gate, row_counts
+from farelake.operators.quality import (
+    duplicate_keys, duplicate_rows, null_counts, passing_rows, quality_gate, row_counts,
+)
 from farelake.plans import common
+from farelake.session import job_folder
 from farelake.sources import tables
 from farelake.sources.bronze import VERIFIED_YEARS
+from farelake.sources.layers import append_new_keys, read_layer
 
 _DAY_MICROS = 24 * 3600 * 1_000_000
 
@@ -32,8 +37,21 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Pass or reject each route's raw offers as a whole."""
-    return quality_gate(common.offers(spark, root), ["route"])
+    """Pass or reject each route's raw offers as a whole; append passing batches and keep the report."""
+    return gate_batch(spark, common.offers(spark, root), job_folder(spark, "route_gate"))
+
+
+def gate_batch(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
+    """Gate ``batch`` by route, append the routes that pass to ``verified`` in ``folder``, and return the report.
+
+    Each run adds its report to ``gate_reports`` under an id of its own. Failing routes write no rows.
+    """
+    run_id = uuid.uuid4().hex
+    report = quality_gate(batch, ["route"])
+    report.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{folder}/gate_reports")
+    kept = read_layer(spark, f"{folder}/gate_reports").where(F.col("run_id") == run_id).drop("run_id")
+    append_new_keys(spark, passing_rows(batch, kept, ["route"]), f"{folder}/verified", ["route", "departure_date"], ["route"])
+    return kept
 
 
 def route_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +79,7 @@ def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
         F.count_if("_error").alias("error_documents"),
         F.count_if(F.coalesce(F.col("_empty"), F.lit(False))).alias("empty_documents"),
         F.count_if("_late").alias("late_documents"))
-    known = broadcast_if_small(tables.airports(spark, root).select(F.col("iata_code").alias("_code")).distinct())
+    known = tables.airports(spark, root).select(F.col("iata_code").alias("_code")).distinct()
     offers = distinct_offers(flatten_offers(docs))
     offers = (offers.join(known.withColumnRenamed("_code", "_o"), F.col("origin") == F.col("_o"), "left")
               .join(known.withColumnRenamed("_code", "_d"), F.col("destination") == F.col("_d"), "left"))
@@ -101,7 +119,7 @@ def unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
     used = (codes(offers, "origin", "destination", "offer_rows")
             .unionByName(codes(quotes, "origin", "destination", "quote_rows"))
             .unionByName(codes(routes, "origin", "destination", "route_rows")))
-    known = broadcast_if_small(tables.airports(spark, root).select(F.col("iata_code").alias("code")))
+    known = tables.airports(spark, root).select(F.col("iata_code").alias("code"))
     unknown = used.join(known, "code", "left_anti")
     return unknown.groupBy("code").agg(*[F.count_if(F.col("source") == s).alias(s)
                                          for s in ("offer_rows", "quote_rows", "route_rows")])

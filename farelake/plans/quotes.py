@@ -65,7 +65,7 @@ def quote_fare_asof_match(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "quote_id", "route", "observed_price", "observed_at",
         F.datediff("travel_date", utc_date("observed_at")).alias("observed_lead_days"),
-        (F.col("price").cast("double") / F.col("observed_price").cast("double") - 1).alias("price_ratio"))
+        (F.try_divide(F.col("price").cast("double"), F.col("observed_price").cast("double")) - 1).alias("price_ratio"))
 
 
 def formula_verdicts(quotes: DataFrame, verified: DataFrame, features: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -20,8 +22,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_layer(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+def read_layer(spark: SparkSession, path: str, merge_schema: bool = False, schema: StructType | str | None = None,
+               routes: list[str] | None = None) -> DataFrame:
+    """Read a stored table, or only some routes of it.
+
+    A partitioned table without rows has no files; with ``schema`` it reads as an empty table.
+    """
+    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
+    df = (reader.schema(schema) if schema is not None else reader).parquet(path)
+    return df if routes is None else df.where(F.col("route").isin(list(routes)))
 
 
 def clustered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 
 from farelake.operators.offers import flatten_offers
 from farelake.operators.quality import duplicate_keys, duplicate_rows, quality_gate
+from farelake.plans.quality import gate_batch
 from helpers import document, documents_df, element
 
 
@@ -40,3 +41,13 @@ def test_duplicate_counts(spark):
     assert sorted((r.departure_date is None, r.rows) for r in duplicate_keys(offers, ["route", "departure_date"]).collect()) == [
         (False, 2), (True, 2)]
     assert dt.date(2023, 7, 14) in [r.departure_date for r in duplicate_keys(offers, ["route", "departure_date"]).collect()]
+
+
+def test_passing_routes_are_appended_and_reports_kept(spark, scratch):
+    good = flatten_offers(documents_df(spark, [document(1, [element()])]))
+    bad = flatten_offers(documents_df(spark, [document(2, [element(), element()], route="BAD-CDG")]))
+    for batch in (good, bad):
+        gate_batch(spark, batch, scratch)
+    assert [r.route for r in spark.read.parquet(f"{scratch}/verified").collect()] == ["LHR-CDG"]
+    assert sorted((r.route, r.passed) for r in spark.read.parquet(f"{scratch}/gate_reports").collect()) == [
+        ("BAD-CDG", False), ("LHR-CDG", True)]
