@@ -13,7 +13,6 @@ URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)href\s{0,9}=\s{0,9}["']?https?://([^/?#"'\s>]+)"""
 DAMPING = 0.85
 STEPS = 10
-STEPS_IN_ONE_JOB = 5
 
 
 def _lower(column):
@@ -26,34 +25,40 @@ def host_links(pages: DataFrame) -> DataFrame:
     A host is also tied to the domain above it, both ways, down to two labels: they
     belong to one owner even where no page says so.
     """
-    linked = (pages.select(F.col("host").alias("source"),
-                           F.explode(F.regexp_extract_all("html", F.lit(LINKED_HOST), F.lit(1))).alias("target"))
-              .select("source", _lower("target").alias("target")).groupBy("source", "target").agg(F.count("*").alias("n")))
-    hosts = pages.select("host").distinct().union(linked.select("target").distinct())
+    linked = staged(
+        pages.select(F.col("host").alias("source"),
+                     F.explode_outer(F.regexp_extract_all("html", F.lit(LINKED_HOST), F.lit(1))).alias("target"))
+        .select("source", _lower("target").alias("target")).groupBy("source", "target").agg(F.count("*").alias("n")), "page-links")
     labels = F.split("host", r"\.")
-    above = (hosts.select(labels.alias("labels")).where(F.size("labels") > 2)
+    above = (linked.select(F.explode(F.array("source", "target")).alias("host")).distinct()
+             .select(labels.alias("labels")).where(F.size("labels") > 2)
              .select(F.explode(F.sequence(F.lit(1), F.size("labels") - 2)).alias("k"), "labels")
-             .select(F.array_join(F.expr("slice(labels, k, size(labels))"), ".").alias("source"),
-                     F.array_join(F.expr("slice(labels, k + 1, size(labels))"), ".").alias("target")).distinct())
-    every = (linked.union(above.select("source", "target", F.lit(1)))
-             .union(above.select("target", "source", F.lit(1)))
+             .select(F.array_join(F.expr("slice(labels, k, size(labels))"), ".").alias("lower"),
+                     F.array_join(F.expr("slice(labels, k + 1, size(labels))"), ".").alias("upper")).distinct())
+    every = (linked.union(above.select("lower", "upper", F.lit(1))).union(above.select("upper", "lower", F.lit(1)))
              .where("source != target and source != '' and target != ''")
              .groupBy("source", "target").agg(F.sum("n").alias("n")))
-    total = every.groupBy("source").agg(F.sum("n").alias("total"))
-    return every.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share"))
+    return _shares(every, "n")
+
+
+def _shares(links: DataFrame, weight: str) -> DataFrame:
+    """``links`` with each one's ``share`` of the weight of all links from its source."""
+    total = links.groupBy("source").agg(F.sum(weight).alias("total"))
+    return links.join(total, "source").select("source", "target", (F.col(weight) / F.col("total")).alias("share"))
 
 
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank of each number column of ``seeds`` (host, ...) over ``links``."""
-    names = [name for name in seeds.columns if name != "host"]
-    start = seeds.select("host", *[((1 - DAMPING) * F.col(name)).alias(name) for name in names])
-    ranks = start
-    for step in range(1, STEPS + 1):
-        moved = links.join(ranks, F.col("source") == F.col("host")).select(
-            F.col("target").alias("host"), *[(DAMPING * F.col("share") * F.col(name)).alias(name) for name in names])
-        ranks = start.union(moved).groupBy("host").agg(*[F.sum(name).alias(name) for name in names])
-        if step % STEPS_IN_ONE_JOB == 0:
-            ranks = staged(ranks, "ranks")
+    """Personalised PageRank of all number columns of ``seeds`` (kind, host, ...) over ``links``.
+
+    ``links`` has ``kind``, ``source``, ``target`` and ``share``; rank moves along links of its own kind only.
+    Each step is written to the shared folder, so that plans stay small.
+    """
+    names = [name for name in seeds.columns if name not in ("kind", "host")]
+    start = ranks = staged(seeds.select("kind", "host", *[((1 - DAMPING) * F.col(name)).alias(name) for name in names]), "ranks")
+    for _ in range(STEPS):
+        moved = links.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"]).select(
+            "kind", F.col("target").alias("host"), *[(DAMPING * F.col("share") * F.col(name)).alias(name) for name in names])
+        ranks = staged(start.union(moved).groupBy("kind", "host").agg(*[F.sum(name).alias(name) for name in names]), "ranks")
     return ranks
 
 
@@ -93,18 +98,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, share: float = 0.5, id_column
     fits = F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["path"]))
     judged = staged(ruled.withColumn("best", F.array_max(fits)).select("id", "host", "path", "best.rule", "best.action"), "urls")
 
-    seeds = judged.where("host != ''").groupBy("host").agg(
-        F.count("*").cast("double").alias("every"), F.count_if(F.col("action") == "allow").cast("double").alias("trust"),
-        F.count_if(F.col("action") == "block").cast("double").alias("distrust"))
+    count = lambda action: F.count_if(F.col("action") == action).cast("double").alias("marked")
+    every = F.count("*").cast("double").alias("every")
+    seeds = judged.where("host != ''").groupBy("host").agg(F.array(
+        F.struct(F.lit("trust").alias("kind"), every, count("allow")),
+        F.struct(F.lit("distrust").alias("kind"), every, count("block"))).alias("seeds")).select("host", F.inline("seeds"))
     links = staged(host_links(cut.select("host", "html")), "links")
-    total = links.groupBy(F.col("target").alias("source")).agg(F.sum("share").alias("total"))
-    back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share").join(total, "source").select(
-        "source", "target", (F.col("share") / F.col("total")).alias("share"))
-    trust = propagate(links, seeds.select("host", "every", "trust")).select(
-        "host", (F.col("trust") / F.col("every")).alias("trust"))
-    distrust = propagate(back, seeds.select("host", "every", "distrust")).select(
-        "host", (F.col("distrust") / F.col("every")).alias("distrust"))
-    blocked = distrust.join(trust, "host").where((F.col("distrust") > share) & (F.col("distrust") > F.col("trust"))).select(
-        "host", F.lit("block").alias("by_host"))
+    back = _shares(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share"), "share")
+    both = staged(links.withColumn("kind", F.lit("trust")).union(back.withColumn("kind", F.lit("distrust"))), "both-ways")
+    part = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("marked") / F.col("every"))).alias(kind)
+    blocked = (propagate(both, seeds.select("kind", "host", "every", "marked")).groupBy("host").agg(part("trust"), part("distrust"))
+               .where((F.col("distrust") > share) & (F.col("distrust") > F.col("trust")))
+               .select("host", F.lit("block").alias("by_host")))
     return judged.join(blocked, "host", "left").select(
         F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("action", "by_host", F.lit("allow")).alias("verdict"))
