@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.staging import staged
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
@@ -73,8 +75,8 @@ def read_examples(examples: DataFrame, id_column: str = "conv_id") -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and report, from the formatted text, what each says and which of it is trained."""
-    read = read_examples(reply_examples(turns))
+    """Format conversations, store the examples, and report from them what each conversation says and what is trained."""
+    read = read_examples(staged(reply_examples(turns), "examples"))
     said = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
     return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
