@@ -64,3 +64,44 @@ def attempt_summary(attempts: DataFrame) -> DataFrame:
         F.sum("_dur").alias("_dur"), F.sum("_timed").alias("_timed"))
     return out.select("route", "attempt_day", "requests", "attempts", "succeeded", "failed_attempts",
                       F.when(F.col("_timed") > 0, F.col("_dur") / F.col("_timed")).alias("mean_duration_ms"))
+
+
+def page_completeness(attempts: DataFrame, responses: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per fetch request: the pages that the service announced against those that landed.
+
+    A page counts as landed whatever its content, and once however often it landed.
+    """
+    requests = attempts.groupBy("request_id").agg(F.min("route").alias("route"), F.min("departure_date").alias("departure_date"))
+    expected = (responses.where(F.col("http_status") == HTTP_OK).groupBy("request_id")
+                .agg(F.max("total_pages").alias("expected_pages")))
+    landed = docs.groupBy("request_id").agg(F.collect_set("page").alias("pages"))
+    pages = F.when(F.col("expected_pages") > 0, F.sequence(F.lit(1), "expected_pages")).otherwise(F.array().cast("array<int>"))
+    missing = F.array_except(pages, F.coalesce("pages", F.array().cast("array<int>")))
+    rows = (requests.join(expected, "request_id", "left").join(landed, "request_id", "left")
+            .withColumn("landed_pages", F.coalesce(F.size("pages"), F.lit(0)))
+            .withColumn("missing_pages", F.when(F.col("expected_pages").isNotNull(), missing)))
+    status = (F.when(F.col("landed_pages") == 0, "not_landed").when(F.col("expected_pages").isNull(), "unknown")
+              .when(F.size("missing_pages") > 0, "partial").otherwise("complete"))
+    return rows.select("request_id", "route", "departure_date", "expected_pages", "landed_pages", "missing_pages",
+                       status.alias("status"))
+
+
+def lost_dates(attempts: DataFrame, docs: DataFrame, verified: DataFrame) -> DataFrame:
+    """Requested (route, departure_date) pairs without a verified fare, and the stage that lost their prices.
+
+    Stages in order: fetch, landing, service_error, no_offers, validation. Answers are
+    reduced to one row per request before they meet the attempts.
+    """
+    requests = attempts.groupBy("route", "departure_date", "request_id").agg(
+        F.coalesce(F.bool_or(F.col("http_status") == HTTP_OK), F.lit(False)).alias("fetched"))
+    elements = F.col("data.oneWay")  # one leaf is enough to count elements
+    answers = docs.groupBy("request_id").agg(
+        F.count_distinct("doc_id").alias("documents"), F.bool_or(elements.isNotNull()).alias("answered"),
+        F.bool_or(F.coalesce(F.size(elements), F.lit(0)) > 0).alias("offered"))
+    dates = requests.join(answers, "request_id", "left").groupBy("route", "departure_date").agg(
+        F.count("*").alias("requests"), F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"),
+        *[F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in ("fetched", "answered", "offered")])
+    lost_at = (F.when(~F.col("fetched"), "fetch").when(F.col("documents") == 0, "landing")
+               .when(~F.col("answered"), "service_error").when(~F.col("offered"), "no_offers").otherwise("validation"))
+    return dates.join(verified.select("route", "departure_date"), ["route", "departure_date"], "left_anti").select(
+        "route", "departure_date", "requests", "documents", lost_at.alias("lost_at"))

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import PRICE_COLUMNS
+from farelake.operators.offers import flatten_offers
 from farelake.plans import common
 from farelake.session import job_folder
 from farelake.sources.bronze import VERIFIED_YEARS, read_landing, split_error_documents, write_landing
-from farelake.sources.layers import overwrite_partitions
+from farelake.sources import tables
+from farelake.sources.layers import overwrite_partitions, overwrite_table, read_layer
+from farelake.sources.raw_files import parse_files
 
 
 def folder_report(docs: DataFrame) -> DataFrame:
@@ -79,3 +83,24 @@ def bronze_tolerant_read(spark: SparkSession, root: str, years=VERIFIED_YEARS) -
         "route", "year", "month", F.lit(0).cast("bigint").alias("loaded_docs"),
         F.lit(0).cast("bigint").alias("rejected_docs"), F.lit("missing").alias("status"))
     return report.unionByName(empty)
+
+
+def import_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
+    """Offers of raw text ``files`` (response_id, path, fetched_at, body); unusable files go to ``folder``/quarantine.
+
+    Texts are parsed once, into ``folder``/files; offers and quarantine are read from there.
+    """
+    overwrite_table(parse_files(files), f"{folder}/files")
+    parsed = read_layer(spark, f"{folder}/files")
+    overwrite_table(parsed.where("reason is not null").select("response_id", "path", "fetched_at", "reason", "body"),
+                    f"{folder}/quarantine")
+    offers = flatten_offers(parsed.where("reason is null").withColumnRenamed("response_id", "doc_id"), extra=("year", "month"))
+    return offers.select(F.col("doc_id").alias("response_id"), "element_no", "year", "route", "month", "fetched_at", "origin",
+                         "destination", "departure_date", "currency_code", "one_way", *PRICE_COLUMNS)
+
+
+def landing_zone_import(spark: SparkSession, root: str) -> DataFrame:
+    """Load the text of every landed file into offers; files that can't be read never stop the others."""
+    files = tables.service_responses(spark, root).where("file_path is not null").select(
+        "response_id", F.col("file_path").alias("path"), F.col("received_at").alias("fetched_at"), "body")
+    return import_files(spark, files, job_folder(spark, "file_import"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import MONEY, PRICE_COLUMNS, utc_date
+from farelake.functions.columns import MONEY, PRICE_COLUMNS, fare_class_rows, utc_date
+from farelake.operators.offers import observations
 from farelake.operators.verified import verified_prices
 from farelake.plans import common
+from farelake.plans.holidays import enriched
 
 # Lead-time buckets (inclusive day bounds; None = open).
 LEAD_BUCKETS = [("0-6", 0, 6), ("7-13", 7, 13), ("14-29", 14, 29), ("30-59", 30, 59), ("60-89", 60, 89),
@@ -144,3 +146,75 @@ def distinct_departures_approx(spark: SparkSession, root: str, rsd: float = 0.01
         F.approx_count_distinct("departure_date", rsd).alias("departure_dates"))
     return requests.join(dates, "route", "left").fillna(0, ["departure_dates"]).select(
         "route", "departure_dates", "requests")
+
+
+def fare_volatility(prices: DataFrame, threshold: float = 0.30) -> DataFrame:
+    """Standard deviation of the relative change from date to date, per route and class.
+
+    Prices in another currency, or of the other ticket kind (one-way or return), are not
+    comparable: such a change is left out, and no earlier date takes its place.
+    """
+    dates = Window.partitionBy("route", "fare_class").orderBy("departure_date")
+    before = prices.withColumn("before", F.lag(F.struct("price", "currency_code", "one_way")).over(dates))
+    comparable = (F.col("currency_code").eqNullSafe(F.col("before.currency_code"))
+                  & F.col("one_way").eqNullSafe(F.col("before.one_way")) & (F.col("before.price") != 0))
+    change = F.when(comparable, (F.col("price") - F.col("before.price")).cast("double") / F.col("before.price").cast("double"))
+    spread = before.groupBy("route", "fare_class").agg(F.count(change).alias("changes"), F.stddev_samp(change).alias("volatility"))
+    return spread.withColumn("unstable", F.coalesce(F.col("volatility") > threshold, F.lit(False)))
+
+
+def route_fare_volatility(spark: SparkSession, root: str, threshold: float = 0.30) -> DataFrame:
+    """How much verified prices jump from one departure date to the next, per route and class."""
+    keep = ["route", "departure_date", "currency_code", "one_way"]
+    return fare_volatility(verified_prices(common.verified(spark, root), keep), threshold)
+
+
+BACKTEST_YEARS = (2022, 2023, 2024)
+HOLIDAY_UPLIFT = 0.10
+
+
+def forecast_errors(fares: DataFrame, years=BACKTEST_YEARS) -> DataFrame:
+    """Mean relative error of forecasts for ``years`` that know only the years before, per year, route and class.
+
+    The forecast is the mean price of the same month in all earlier years, with and
+    without the uplift on holiday routes. ``fares`` is the enriched table.
+    """
+    prices = fare_class_rows(fares.withColumn("test_year", F.year("departure_date")),
+                             ["test_year", "route", "currency_code", "departure_date", "is_holiday_route"])
+    earlier = (Window.partitionBy("route", "currency_code", "fare_class", F.month("departure_date"))
+               .orderBy("test_year").rangeBetween(Window.unboundedPreceding, -1))
+    known = prices.withColumn("baseline", F.avg(F.col("price").cast("double")).over(earlier)).where(
+        F.col("test_year").isin(list(years)))
+    price = F.col("price").cast("double")
+    usable = F.col("baseline").isNotNull() & (price > 0)
+    error = lambda forecast: F.avg(F.when(usable, F.abs(forecast - price) / price))
+    return known.groupBy("test_year", "route", "fare_class").agg(
+        F.count("*").alias("prices"), F.count_if(usable).alias("forecasts"), error(F.col("baseline")).alias("baseline_error"),
+        error(F.col("baseline") * (1 + HOLIDAY_UPLIFT * F.col("is_holiday_route"))).alias("forecast_error"))
+
+
+def fare_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well earlier years would have forecast the verified fares of later ones."""
+    return forecast_errors(enriched(spark, root))
+
+
+def price_drops(offers: DataFrame) -> DataFrame:
+    """Fetched one-way prices at least a tenth below the fetch before, for the same flight date, currency and class.
+
+    The lowest price of a fetch counts, so documents that landed twice need no removal.
+    """
+    series = ["route", "departure_date", "currency_code", "fare_class"]
+    fetched = (observations(offers).where(F.col("currency_code").isNotNull())
+               .groupBy(*series, "fetched_at").agg(F.min("price").alias("price")))
+    order = Window.partitionBy(*series).orderBy("fetched_at")
+    compared = fetched.withColumns({"previous_fetched_at": F.lag("fetched_at").over(order),
+                                    "previous_price": F.lag("price").over(order)})
+    dropped = (F.col("previous_price") > 0) & (F.col("price") * 10 <= F.col("previous_price") * 9)
+    share = (F.col("previous_price") - F.col("price")).cast("double") / F.col("previous_price").cast("double")
+    return compared.where(dropped).select(*series, "fetched_at", "price", "previous_fetched_at", "previous_price",
+                                          share.alias("drop_share"))
+
+
+def fare_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetched price that fell by a tenth or more since the fetch before."""
+    return price_drops(common.offers(spark, root))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import utc_date
-from farelake.operators.fetch import attempt_summary, request_grid, retry_backlog
+from farelake.operators.fetch import attempt_summary, lost_dates, page_completeness, request_grid, retry_backlog
 from farelake.plans import common
 from farelake.session import job_folder
 from farelake.sources import tables
+from farelake.sources.bronze import VERIFIED_YEARS
 from farelake.sources.layers import overwrite_table, read_layer
 
 DEFAULT_RUN_DATE = date(2024, 6, 1)
@@ -46,3 +47,15 @@ def route_freshness_report(spark: SparkSession, root: str, as_of: date = DEFAULT
     days = F.datediff(F.lit(as_of), utc_date("last_fetched_at"))
     return out.select("route_id", "route", "last_fetched_at", "last_departure_date", days.alias("days_since_fetch"),
                       (F.col("last_fetched_at").isNull() | (days > STALE_AFTER_DAYS)).alias("stale"))
+
+
+def fetch_page_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """For every fetch request, the announced pages that never landed."""
+    return page_completeness(tables.fetch_attempts(spark, root), tables.service_responses(spark, root),
+                             common.documents(spark, root))
+
+
+def lost_departure_dates(spark: SparkSession, root: str, years=VERIFIED_YEARS) -> DataFrame:
+    """Requested departure dates of the verified years without a verified fare, and where their prices were lost."""
+    attempts = tables.fetch_attempts(spark, root).where(F.year("departure_date").isin(list(years)))
+    return lost_dates(attempts, common.documents(spark, root), common.verified(spark, root))

@@ -57,6 +57,21 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
+def unseen(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """The rows of df whose key the table at ``path`` does not hold; all of them while there is no table."""
+    if not table_exists(spark, path):
+        return df
+    return df.join(spark.read.parquet(path).select(*keys).distinct(), keys, "left_anti")
+
+
+def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Append all rows of df."""
+    writer = clustered(df, partition_by).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
                     partition_by: list[str] | None = None) -> None:
     """Append the rows of df whose key the table does not hold yet; existing keys are never updated.
@@ -64,13 +79,18 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     Rerunning the same batch, or finishing an interrupted one, leaves the
     table identical: every key written by the first attempt is skipped.
     """
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys).distinct()
-        df = df.join(existing, keys, "left_anti")
-    writer = clustered(df, partition_by).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    append_rows(unseen(spark, df, path, keys), path, partition_by)
+
+
+def replace_routes(df: DataFrame, path: str, routes: list[str]) -> None:
+    """Make df the table's rows of ``routes``; other routes stay as they are.
+
+    ``df`` holds rows of these routes only and is read from storage. A route without rows ends up empty.
+    """
+    overwrite_partitions(df, path, ["route"])
+    held = {row["route"] for row in df.select("route").distinct().collect()}
+    for route in sorted(set(routes) - held):
+        df.where("false").drop("route").write.mode("overwrite").parquet(f"{path}/route={route}")
 
 
 def append_evolving(df: DataFrame, path: str) -> None:

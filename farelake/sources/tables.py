@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("fare_responses", "fetch_attempts", "ticket_quotes", "airports", "watched_routes", "holiday_rules")
+TABLES = ("fare_responses", "fetch_attempts", "service_responses", "ticket_quotes", "airports", "watched_routes", "holiday_rules")
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,6 +24,10 @@ def fetch_attempts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fetch_attempts")
 
 
+def service_responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "service_responses")
+
+
 def ticket_quotes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ticket_quotes")
 

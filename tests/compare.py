@@ -10,7 +10,7 @@ import duckdb
 
 from farelake.sources.tables import table_path
 
-TABLES = ["fare_responses", "fetch_attempts", "ticket_quotes", "airports", "watched_routes", "holiday_rules"]
+TABLES = ["fare_responses", "fetch_attempts", "service_responses", "ticket_quotes", "airports", "watched_routes", "holiday_rules"]
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
