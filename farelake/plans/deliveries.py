@@ -34,15 +34,16 @@ def deliver(spark: SparkSession, docs: DataFrame, airports: DataFrame, cal: Data
 
     Each table takes the rows of the one before that it lacks. A run that stopped
     between two tables is therefore finished by the next, and a repeated run adds nothing.
+    The tables have no route folders: small deliveries to many routes would leave a tiny file in each.
     """
     verified, enriched, fact = (f"{folder}/{name}" for name in ("verified", "enriched", "fact_flight"))
     batch = verified_batch(flatten_offers(docs)).withColumn("added_in_run", F.lit(run))
-    append_new_keys(spark, batch, verified, VERIFIED_KEY, ["route"])
+    append_new_keys(spark, batch, verified, VERIFIED_KEY)
     stored = read_layer(spark, verified, schema=f"{STORED_BATCH}, added_in_run int").select(*VERIFIED_COLUMNS, "added_in_run")
-    append_rows(enrich_holidays(unseen(spark, stored, enriched, VERIFIED_KEY), airports, cal), enriched, ["route"])
+    append_rows(enrich_holidays(unseen(spark, stored, enriched, VERIFIED_KEY), airports, cal), enriched)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in enrich_holidays(stored, airports, cal).schema)
     fares = unseen(spark, read_layer(spark, enriched, schema=columns), fact, VERIFIED_KEY).select(*ENRICHED_COLUMNS, "added_in_run")
-    append_rows(fact_flight(fares, dim_airport(fares, airports)), fact, ["route"])
+    append_rows(fact_flight(fares, dim_airport(fares, airports)), fact)
 
 
 def layer_delivery_update(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def test_deliveries_add_only_new_dates_and_finish_stopped_runs(spark, scratch):
 
     # A run that stopped after the verified table is finished by the next one.
     other = f"{scratch}/stopped"
-    spark.read.parquet(f"{scratch}/verified").write.partitionBy("route").parquet(f"{other}/verified")
+    spark.read.parquet(f"{scratch}/verified").write.parquet(f"{other}/verified")
     deliver(spark, documents_df(spark, [first]), airports, cal, other, 4)
     assert [table(spark, f"{other}/{name}") for name in names] == before
 
