@@ -1,4 +1,8 @@
-"""Find licence notices with a paragraph classifier, and confirm each against the licence's known wording."""
+"""Find licence notices by their known wording, and tell their family with a classifier.
+
+A notice may be wrapped over several lines or stand inside a longer one. So texts are
+searched for passages that hold most of a notice's word pairs, wherever lines end.
+"""
 
 from __future__ import annotations
 
@@ -45,6 +49,16 @@ NOTICES = {
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
 }
+# Short tags by licence family. One counts only if it stands there whole, as its last word alone names the licence.
+TAGS = {
+    "apache": ["SPDX-License-Identifier: Apache", "License :: OSI Approved :: Apache"],
+    "bsd": ["SPDX-License-Identifier: BSD", "License :: OSI Approved :: BSD"],
+    "creative-commons": ["SPDX-License-Identifier: CC-BY", "SPDX-License-Identifier: CC0"],
+    "gpl": ["SPDX-License-Identifier: GPL", "SPDX-License-Identifier: LGPL", "SPDX-License-Identifier: AGPL",
+            "License :: OSI Approved :: GNU"],
+    "mit": ["SPDX-License-Identifier: MIT", "License :: OSI Approved :: MIT"],
+    "mozilla": ["SPDX-License-Identifier: MPL", "License :: OSI Approved :: Mozilla"],
+}
 FAMILIES = list(NOTICES)
 UNKNOWN = len(FAMILIES)
 # Notices that name no known family: the classifier must not take any legal wording for a licence.
@@ -52,12 +66,14 @@ OTHER_NOTICES = [
     "All rights reserved.", "Used by permission of the author.", "This page is for general information and gives no legal advice.",
     "Subject to our terms of service and privacy policy.", "The license of this driver was revoked under the new general law.",
     "Copies of the documentation are available free of charge in the public library.",
+    "SPDX-License-Identifier: Zlib", "License :: OSI Approved :: ISC License",
 ]
 FEATURES = 1 << 14
 SAMPLE_PARAGRAPHS = 4000  # corpus paragraphs that the classifier sees as unknown text; a third of them calibrate it
 VARIATIONS = 40  # of each notice
 FALSE_ALARMS = 0.001  # share of unknown text that may pass as a family before the comparison
-CONFIRMED = 0.6  # share of a notice's word pairs that a paragraph must hold
+CONFIRMED = 0.6  # share of a notice's word pairs that a passage must hold
+REACH = 2  # words that a passage may have for each word of its notice
 
 
 def _features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +109,15 @@ class LicenceModel:
     def __init__(self, weights: np.ndarray, intercept: np.ndarray, least: float):
         self.weights, self.intercept, self.least = weights, intercept, least
         hasher = WordHasher(PUNCTUATION)
-        self.notices = [[np.unique(runs(hasher(pa.array([x]))[0], 2)) for x in NOTICES[family]] for family in FAMILIES]
+        self.notices = []  # family, sorted word pairs, how many of them a passage needs, and its most words
+        for label, family in enumerate(FAMILIES):
+            for known, part in ((NOTICES, CONFIRMED), (TAGS, 1)):
+                for words in (hasher(pa.array([text]))[0] for text in known[family]):
+                    pairs = np.unique(runs(words, 2))
+                    self.notices.append((label, pairs, int(np.ceil(part * len(pairs))), REACH * len(words)))
+        self.pairs = np.unique(np.concatenate([pairs for _, pairs, _, _ in self.notices]))
+        self.maybe = np.zeros(1 << 16, bool)
+        self.maybe[self.pairs >> np.uint64(48)] = True
 
     def probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         feature, owner = _features(words, bounds)
@@ -103,15 +127,44 @@ class LicenceModel:
         odds = np.exp(score - score.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def passages(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Passages that hold enough of a notice: first word, end, family and number of its word pairs held."""
+        pairs = runs(words, 2)
+        at = np.flatnonzero(self.maybe[pairs >> np.uint64(48)])
+        at = at[np.isin(pairs[at], self.pairs)]
+        text = np.searchsorted(bounds, at, "right") - 1
+        at, text = at[at + 1 < bounds[text + 1]], text[at + 1 < bounds[text + 1]]
+        place = at + text * max(reach for *_, reach in self.notices)  # texts lie out of each other's reach
+        found = []
+        for label, notice, least, reach in self.notices:
+            hit = np.flatnonzero(np.isin(pairs[at], notice))
+            end = np.searchsorted(place[hit], place[hit] + reach - 1)
+            for k in np.flatnonzero(end - np.arange(len(hit)) >= least).tolist():
+                here = at[hit[k:end[k]]]
+                first = np.unique(pairs[here], return_index=True)[1]
+                here = here[:first.max() + 1]  # a second copy that follows is a passage of its own
+                if len(first) >= least and (pairs[here[1:]] != pairs[here[0]]).all():
+                    found.append((here[0], here[-1] + 2, label, len(first)))
+        return np.array(found, np.int64).reshape(-1, 4)
+
     def families(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Confirmed paragraphs, with the family and its probability."""
-        chance = self.probabilities(words, bounds)
+        """First word of each notice, in order, with its family and probability."""
+        found = self.passages(words, bounds)
+        low, size = found[:, 0], found[:, 1] - found[:, 0]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        chance = self.probabilities(words[np.repeat(low - ends[:-1], size) + np.arange(ends[-1])], ends)
         best = chance[:, :UNKNOWN].argmax(axis=1)
-        likely = np.flatnonzero(chance[np.arange(len(best)), best] >= self.least)
-        held = [k for k in likely if any(
-            np.isin(notice, runs(words[bounds[k]:bounds[k + 1]], 2)).mean() >= CONFIRMED for notice in self.notices[best[k]])]
-        at = np.array(held, np.int64)
-        return at, best[at], chance[at, best[at]]
+        chance = chance[np.arange(len(best)), best]
+        likely = np.flatnonzero((best == found[:, 2]) & (chance >= self.least))
+        taken, kept = np.zeros((len(FAMILIES), len(words)), bool), []
+        for k in likely[np.lexsort((low[likely], -found[likely, 3]))].tolist():
+            start, end, label, _ = found[k]
+            if not taken[label, start:end].any():
+                taken[label, start:end] = True
+                kept.append(k)
+        at = np.array(kept, np.int64)
+        at = at[np.lexsort((best[at], low[at]))]
+        return low[at], best[at], chance[at]
 
 
 def train_licence_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 5) -> LicenceModel:
@@ -126,12 +179,11 @@ def train_licence_model(docs: DataFrame, id_column: str = "doc_id", text_column:
               .orderBy("draw", "first").limit(SAMPLE_PARAGRAPHS // 2).collect())
     prose = [text[:2000] for row in chosen for text in (row["first"], row["last"])]
     blank = LicenceModel(np.zeros((UNKNOWN + 1, FEATURES)), np.zeros(UNKNOWN + 1), 0.0)
-    known = np.concatenate([np.concatenate(x) for x in blank.notices])
     hasher = WordHasher(PUNCTUATION)
-    prose = [text for text in prose if np.isin(runs(hasher(pa.array([text]))[0], 2), known).sum() < 2]
+    prose = [text for text in prose if np.isin(runs(hasher(pa.array([text]))[0], 2), blank.pairs).sum() < 2]
     kept, seen = prose[::3], [text for k, text in enumerate(prose) if k % 3]
     rng = np.random.default_rng(seed)
-    rows = [(text, label) for label, family in enumerate(FAMILIES) for notice in NOTICES[family]
+    rows = [(text, label) for label, family in enumerate(FAMILIES) for notice in NOTICES[family] + TAGS[family]
             for text in _variations(notice, seen, rng)]
     rows += [(text, UNKNOWN) for notice in OTHER_NOTICES for text in _variations(notice, seen, rng)]
     rows += [(text, UNKNOWN) for text in seen]
@@ -152,8 +204,10 @@ def _scan(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
     for batch in slices(batches, "text", 2 << 20):
         paragraphs = pc.split_pattern(batch.column("text").fill_null(""), "\n")
         row = pc.list_parent_indices(paragraphs).to_numpy()
-        at, family, chance = model.families(*hasher(paragraphs.flatten()))
+        words, bounds = hasher(paragraphs.flatten())
         first = paragraphs.offsets.to_numpy() - paragraphs.offsets[0].as_py()
+        at, family, chance = model.families(words, bounds[first])
+        at = np.searchsorted(bounds, at, "right") - 1
         found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
         for k, f, p in zip(at.tolist(), family.tolist(), chance.tolist(), strict=True):
             found[row[k]].append({"paragraph": int(k - first[row[k]]), "family": FAMILIES[f], "probability": p})
@@ -164,12 +218,12 @@ def _scan(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
 def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licence notices in each document.
 
-    Every paragraph (line) gets the probability of each family from its words and word
-    pairs. One that reaches the model's threshold counts if it also holds most of a known notice of
-    that family; all others are unknown text.
+    Every passage that holds most of a known notice, on one line or over several, gets the
+    probability of each family from its words and word pairs. It counts if the notice's own family
+    is the likeliest and reaches the model's threshold; all other text is unknown.
 
     Returns a row for each row of ``docs``: the id, ``families`` (sorted, each once) and
-    ``notices`` (paragraph from 0, family, probability). Null and empty texts have none. Equal
+    ``notices`` (paragraph: the line it starts on, from 0; family; probability). Null and empty texts have none. Equal
     rows give equal rows. Other columns are dropped.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

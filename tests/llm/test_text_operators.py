@@ -163,6 +163,29 @@ def test_licences_are_told_apart_on_held_out_notices(spark):
     assert found == {k: families for k, (_, families) in enumerate(held_out)}
 
 
+def test_wrapped_notices_and_tags_are_found(spark):
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    narrow = "// Permission is hereby\n// granted, free of\n// charge, to any\n// person obtaining a\n// copy of this software\n// and associated\n// documentation files"
+    texts = [
+        (gpl, [("gpl", 1)]), (f"{sentence(8, 30)}\n\n{bsd}\n{sentence(7, 30)}", [("bsd", 2)]), (narrow, [("mit", 0)]),
+        ("# SPDX-License-Identifier: MIT\nimport os", [("mit", 0)]), ("// SPDX-License-Identifier: GPL-2.0-only", [("gpl", 0)]),
+        ("/* SPDX-License-Identifier: Zlib */", []), ("Released under the MIT License.\n" * 2, [("mit", 0), ("mit", 1)]),
+        (f"{sentence(6, 300)} Licensed under the Apache License, Version 2.0. {sentence(5, 300)}", [("apache", 0)]),
+        ("Released under", []), ("the MIT License.", []),
+    ]
+    model = licences.train_licence_model(documents(spark, [*[sentence(k, 40) for k in range(200)], None, ""]))
+    rows = licences.scan_licences(documents(spark, [x for x, _ in texts]), model).collect()
+    assert {r["doc_id"]: [(n["family"], n["paragraph"]) for n in r["notices"]] for r in rows} == {k: x for k, (_, x) in enumerate(texts)}
+
+
 def test_operators_take_empty_tables(spark):
     empty = documents(spark).where("false")
     benchmark = spark.createDataFrame([], "item_id string, text string")
