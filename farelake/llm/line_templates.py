@@ -4,6 +4,9 @@ Lines descend a tree of fixed depth: by number of words, then by their leading
 words, then by one half of the line. Lines in one leaf agree in that half and may
 vary in the other, so that a date, a name or a count does not hide a template. A
 line stands in two leaves, one for each half that may vary.
+
+Lines that are equal as a whole recur too, whatever their length: a long one can't
+recur by chance, while a short one has to stand in more documents.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from farelake.llm.words import WordHasher, mixed, slices
 
 LEADING_WORDS = 2
+LONG_WORDS = 50  # equal lines with more words recur from two documents on
 SEEDS = np.array([0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64)
 
 
@@ -34,19 +38,31 @@ def _leaves(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([mixed(key + (total[middle] - total[low])), mixed(key + SEEDS[1] + (total[high] - total[middle]))], axis=1)
 
 
-def _lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """The leaves of every line that is long enough."""
-    hasher = WordHasher(numbers_alike=True)
+def _equal_lines(words: np.ndarray, bounds: np.ndarray, least_documents: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """A leaf for each line as a whole, and the number of documents from which on it recurs."""
+    n = np.diff(bounds)
+    place = (np.arange(len(words)) - np.repeat(bounds[:-1], n)).astype(np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + place * SEEDS[0]), dtype=np.uint64)])
+    needs = -(-least_documents * least_words // np.clip(n, 1, max(least_words, 1)))
+    return mixed(total[bounds[1:]] - total[bounds[:-1]] + SEEDS[0]), np.where(n > LONG_WORDS, min(2, least_documents), needs)
+
+
+def _lines(batches: Iterator[pa.RecordBatch], least_documents: int, least_words: int) -> Iterator[pa.RecordBatch]:
+    """The leaves of every line with words, each with the number of documents that it needs."""
+    hasher, exact = WordHasher(numbers_alike=True), WordHasher()
     for batch in slices(batches, "text"):
         lines = pc.split_pattern(batch.column("text").fill_null(""), "\n")
         words, bounds = hasher(lines.flatten())
         row = pc.list_parent_indices(lines).to_numpy()
         line = np.arange(len(row)) - lines.offsets.to_numpy()[row] + lines.offsets[0].as_py()
-        kept = np.flatnonzero(np.diff(bounds) >= least_words)
-        leaves = _leaves(words, bounds)[kept].view(np.int64)
-        ids = batch.column("id").take(pa.array(np.repeat(row[kept], 2)))
-        yield pa.RecordBatch.from_arrays([ids, pa.array(np.repeat(line[kept], 2).astype(np.int32)), pa.array(leaves.reshape(-1))],
-                                         names=["id", "line", "leaf"])
+        whole, needs = _equal_lines(*exact(lines.flatten()), least_documents, least_words)
+        worded, long = np.flatnonzero(np.diff(bounds)), np.flatnonzero(np.diff(bounds) >= least_words)
+        at = np.concatenate([worded, np.repeat(long, 2)])
+        leaves = np.concatenate([whole[worded], _leaves(words, bounds)[long].reshape(-1)]).view(np.int64)
+        needs = np.concatenate([needs[worded], np.full(2 * len(long), least_documents)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(row[at])), pa.array(line[at].astype(np.int32)), pa.array(leaves), pa.array(needs.astype(np.int32))],
+            names=["id", "line", "leaf", "needs"])
 
 
 def drop_template_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 5, id_column: str = "doc_id",
@@ -55,7 +71,9 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 3, least_words:
 
     Two lines share a template when they have equally many words, the same leading
     words and one half in common; words with a digit count as equal. Lines of fewer than
-    ``least_words`` words stay. Lines that one document repeats count once.
+    ``least_words`` words only go if they are equal as a whole, and need more documents the
+    shorter they are: five times as many for one word as for five. Equal lines of more than
+    ``LONG_WORDS`` words go from two documents on. Lines that one document repeats count once.
 
     Returns a row for each row of ``docs``: the id, ``text`` without the dropped lines,
     ``n_lines`` and ``n_dropped``. A null text stays null and has no lines. Rows that
@@ -64,9 +82,9 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 3, least_words:
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
     lines = texts.where("id is not null").mapInArrow(
-        lambda batches: _lines(batches, least_words), f"id {kind}, line int, leaf bigint")
-    recurring = (lines.select("id", "leaf").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
-                 .where(F.col("n") >= least_documents).select("leaf"))
+        lambda batches: _lines(batches, least_documents, least_words), f"id {kind}, line int, leaf bigint, needs int")
+    recurring = (lines.select("id", "leaf", "needs").distinct().groupBy("leaf", "needs").agg(F.count("*").alias("n"))
+                 .where("n >= needs").select("leaf"))
     dropped = lines.join(recurring, "leaf").groupBy("id").agg(F.collect_set("line").alias("dropped"))
     kept = F.filter("lines", lambda line, at: ~F.coalesce(F.array_contains("dropped", at), F.lit(False)))
     cut = texts.join(dropped, "id", "left").withColumn("lines", F.split("text", "\n"))

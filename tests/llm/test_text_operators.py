@@ -151,6 +151,14 @@ def test_lines_of_a_recurring_template_go(spark):
     assert [found[k]["text"] for k in range(5, 9)] == texts[5:]
 
 
+def test_equal_lines_recur_by_their_length(spark):
+    long = sentence(11, 51)
+    texts = [f"{sentence(k, 30)}\nAll rights reserved.\nyes" for k in range(20, 26)]
+    texts += [f"{sentence(30, 20)}\n{long}", f"{long}\n{sentence(31, 20)}", f"{sentence(32, 50)}\na", f"{sentence(32, 50)}\nb"]
+    found = [row["text"] for row in drop_template_lines(documents(spark, texts).distinct()).orderBy("doc_id").collect()]
+    assert found == [*[f"{sentence(k, 30)}\nyes" for k in range(20, 26)], sentence(30, 20), sentence(31, 20), *texts[8:]]
+
+
 def test_licences_are_told_apart_on_held_out_notices(spark):
     held_out = [
         ("This repository is released under the MIT License.", ["mit"]), ("Code licensed under the Apache License, Version 2.0", ["apache"]),
