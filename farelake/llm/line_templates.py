@@ -1,9 +1,12 @@
 """Drop lines that follow a template which recurs across documents.
 
-Lines descend a tree of fixed depth: by number of words, then by their leading
-words, then by one half of the line. Lines in one leaf agree in that half and may
-vary in the other, so that a date, a name or a count does not hide a template. A
-line stands in two leaves, one for each half that may vary.
+Each line is cut into eight parts. Its leaves stand for the templates that it may
+follow: its number of words, and all of its parts but two, wherever these are. So up to
+two dates, names or other fields don't hide a template, while lines that only begin
+alike share none. A leaf counts only if enough constant words are left in it.
+
+Lines of one template also agree in one of three fixed groups of parts, as only two parts
+vary. Most lines share no group with others, and so get no leaves at all.
 
 Lines that are equal as a whole recur too, whatever their length: a long one can't
 recur by chance, while a short one has to stand in more documents.
@@ -12,6 +15,7 @@ recur by chance, while a short one has to stand in more documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,36 +23,59 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.staging import staged
 from farelake.llm.words import WordHasher, mixed, slices
 
-LEADING_WORDS = 2
+PARTS = 8
+# The parts that may vary, for lines too short for two or even one of them, and for all others.
+VARYING = [list(combinations(range(PARTS), n)) for n in range(3)]
+GROUPS = [[0, 1, 2], [3, 4, 5], [6, 7]]
 LONG_WORDS = 50  # equal lines with more words recur from two documents on
+NUMBER = 1  # hash of all words with a digit
 SEEDS = np.array([0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], dtype=np.uint64)
 
 
-def _leaves(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Two leaves for each line, from its length, its leading words and its first or second half."""
-    low, high = bounds[:-1], bounds[1:]
-    n = high - low
-    place = (np.arange(len(words)) - np.repeat(low, n)).astype(np.uint64)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + place * SEEDS[0]), dtype=np.uint64)])
-    middle = low + np.maximum((n + 1) // 2, np.minimum(n, LEADING_WORDS))
-    lead = total[np.minimum(low + LEADING_WORDS, high)] - total[low]
-    key = mixed(n.astype(np.uint64)) + mixed(lead)
-    return np.stack([mixed(key + (total[middle] - total[low])), mixed(key + SEEDS[1] + (total[high] - total[middle]))], axis=1)
+def _sums(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Running sum over the words, each hashed with its place in the line."""
+    place = (np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))).astype(np.uint64)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + place * SEEDS[0]), dtype=np.uint64)])
+
+
+def _leaves(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """The templates that a line may follow, from those whose first fixed group is the row's.
+
+    At least ``least_words`` words of a template are fixed, and no more than half of these are numbers.
+    """
+    for batch in batches:
+        n, group = batch.column("n").to_numpy(), batch.column("group").to_numpy()
+        sums = batch.column("sums").flatten().to_numpy().view(np.uint64).reshape(-1, PARTS)
+        numbers = batch.column("numbers").flatten().to_numpy().reshape(-1, PARTS)
+        sizes = np.diff(np.arange(PARTS + 1) * n[:, None] // PARTS, axis=1)
+        free = np.minimum((n - least_words) // np.maximum(-(-n // PARTS), 1), 2)  # parts that may vary
+        lines, leaves = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for count, choices in enumerate(VARYING):
+            for k, varying in enumerate(choices):
+                fixed = [part for part in range(PARTS) if part not in varying]
+                first = next(g for g, parts in enumerate(GROUPS) if set(parts) <= set(fixed))
+                at = np.flatnonzero((free == count) & (group == first))
+                at = at[2 * numbers[at][:, fixed].sum(axis=1) <= sizes[at][:, fixed].sum(axis=1)]
+                key = mixed(n[at].astype(np.uint64) * SEEDS[1] + np.uint64(PARTS * PARTS * count + k))
+                lines.append(at)
+                leaves.append(mixed(key + sums[at][:, fixed].sum(axis=1, dtype=np.uint64)))
+        at = pa.array(np.concatenate(lines))
+        yield pa.RecordBatch.from_arrays([*(batch.column(name).take(at) for name in ("id", "line")), pa.array(np.concatenate(leaves).view(np.int64))],
+                                         names=["id", "line", "leaf"])
 
 
 def _equal_lines(words: np.ndarray, bounds: np.ndarray, least_documents: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A leaf for each line as a whole, and the number of documents from which on it recurs."""
-    n = np.diff(bounds)
-    place = (np.arange(len(words)) - np.repeat(bounds[:-1], n)).astype(np.uint64)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + place * SEEDS[0]), dtype=np.uint64)])
+    n, total = np.diff(bounds), _sums(words, bounds)
     needs = -(-least_documents * least_words // np.clip(n, 1, max(least_words, 1)))
     return mixed(total[bounds[1:]] - total[bounds[:-1]] + SEEDS[0]), np.where(n > LONG_WORDS, min(2, least_documents), needs)
 
 
 def _lines(batches: Iterator[pa.RecordBatch], least_documents: int, least_words: int) -> Iterator[pa.RecordBatch]:
-    """The leaves of every line with words, each with the number of documents that it needs."""
+    """Every line with words: its leaf as a whole, and its parts and their groups if it is long enough for a template."""
     hasher, exact = WordHasher(numbers_alike=True), WordHasher()
     for batch in slices(batches, "text"):
         lines = pc.split_pattern(batch.column("text").fill_null(""), "\n")
@@ -56,23 +83,37 @@ def _lines(batches: Iterator[pa.RecordBatch], least_documents: int, least_words:
         row = pc.list_parent_indices(lines).to_numpy()
         line = np.arange(len(row)) - lines.offsets.to_numpy()[row] + lines.offsets[0].as_py()
         whole, needs = _equal_lines(*exact(lines.flatten()), least_documents, least_words)
-        worded, long = np.flatnonzero(np.diff(bounds)), np.flatnonzero(np.diff(bounds) >= least_words)
-        at = np.concatenate([worded, np.repeat(long, 2)])
-        leaves = np.concatenate([whole[worded], _leaves(words, bounds)[long].reshape(-1)]).view(np.int64)
-        needs = np.concatenate([needs[worded], np.full(2 * len(long), least_documents)])
+        n = np.diff(bounds)
+        cuts = bounds[:-1, None] + np.arange(PARTS + 1) * n[:, None] // PARTS
+        sums = np.diff(_sums(words, bounds)[cuts], axis=1)
+        numbers = np.diff(np.concatenate([[0], np.cumsum(words == NUMBER)])[cuts], axis=1)
+        groups = np.stack([mixed(n.astype(np.uint64) * SEEDS[1] + np.uint64(g) + sums[:, parts].sum(axis=1, dtype=np.uint64))
+                           for g, parts in enumerate(GROUPS)], axis=1)
+        kept = np.flatnonzero(n)
+        long = n[kept] >= least_words
+        ends = lambda width: pa.array(np.concatenate([[0], np.cumsum(long * width)]), pa.int32())
+        lists = lambda values, kind: pa.ListArray.from_arrays(ends(values.shape[1]), pa.array(values[kept[long]].reshape(-1).view(np.int64), kind))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(row[at])), pa.array(line[at].astype(np.int32)), pa.array(leaves), pa.array(needs.astype(np.int32))],
-            names=["id", "line", "leaf", "needs"])
+            [batch.column("id").take(pa.array(row[kept])), pa.array(line[kept], pa.int32()), pa.array(whole[kept].view(np.int64)),
+             pa.array(needs[kept], pa.int32()), pa.array(n[kept], pa.int64()), lists(sums, pa.int64()), lists(numbers, pa.int64()), lists(groups, pa.int64())],
+            names=["id", "line", "leaf", "needs", "n", "sums", "numbers", "groups"])
+
+
+def _recurring(lines: DataFrame) -> DataFrame:
+    """The rows whose ``leaf`` stands in as many documents as it ``needs``."""
+    leaves = lines.select("id", "leaf", "needs").distinct().groupBy("leaf", "needs").agg(F.count("*").alias("n_documents"))
+    return lines.join(leaves.where("n_documents >= needs").select("leaf"), "leaf")
 
 
 def drop_template_lines(docs: DataFrame, least_documents: int = 3, least_words: int = 5, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
     """Remove lines whose template stands in at least ``least_documents`` documents.
 
-    Two lines share a template when they have equally many words, the same leading
-    words and one half in common; words with a digit count as equal. Lines of fewer than
+    Lines share a template when they have equally many words and differ in at most two of eight
+    equal parts of the line, the same ones in all of them, and at least ``least_words`` words are the same; words
+    with a digit count as equal, but may not make up most of a template. Lines of fewer than
     ``least_words`` words only go if they are equal as a whole, and need more documents the
-    shorter they are: five times as many for one word as for five. Equal lines of more than
+    shorter they are: twice as many for half the words. Equal lines of more than
     ``LONG_WORDS`` words go from two documents on. Lines that one document repeats count once.
 
     Returns a row for each row of ``docs``: the id, ``text`` without the dropped lines,
@@ -81,11 +122,15 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 3, least_words:
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
-    lines = texts.where("id is not null").mapInArrow(
-        lambda batches: _lines(batches, least_documents, least_words), f"id {kind}, line int, leaf bigint, needs int")
-    recurring = (lines.select("id", "leaf", "needs").distinct().groupBy("leaf", "needs").agg(F.count("*").alias("n"))
-                 .where("n >= needs").select("leaf"))
-    dropped = lines.join(recurring, "leaf").groupBy("id").agg(F.collect_set("line").alias("dropped"))
+    lines = staged(texts.where("id is not null").mapInArrow(
+        lambda batches: _lines(batches, least_documents, least_words),
+        f"id {kind}, line int, leaf bigint, needs int, n bigint, sums array<bigint>, numbers array<bigint>, groups array<bigint>"), "lines")
+    needs = F.lit(least_documents).alias("needs")
+    alike = _recurring(lines.select("id", "line", "n", "sums", "numbers", needs, F.posexplode("groups").alias("group", "leaf")))
+    leaves = staged(alike.select("id", "line", "n", "sums", "numbers", "group").mapInArrow(
+        lambda batches: _leaves(batches, least_words), f"id {kind}, line int, leaf bigint"), "line-leaves")
+    recurring = _recurring(lines.select("id", "line", "leaf", "needs").union(leaves.select("id", "line", "leaf", needs)))
+    dropped = recurring.groupBy("id").agg(F.collect_set("line").alias("dropped"))
     kept = F.filter("lines", lambda line, at: ~F.coalesce(F.array_contains("dropped", at), F.lit(False)))
     cut = texts.join(dropped, "id", "left").withColumn("lines", F.split("text", "\n"))
     return cut.select(F.col("id").alias(id_column), F.when(F.col("dropped").isNull(), F.col("text")).otherwise(

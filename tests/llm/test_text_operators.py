@@ -151,6 +151,15 @@ def test_lines_of_a_recurring_template_go(spark):
     assert [found[k]["text"] for k in range(5, 9)] == texts[5:]
 
 
+def test_templates_need_enough_constant_words(spark):
+    beach = ["We went to the beach", "We went to my school", "We went to buy bread"]
+    fields = [f"Posted by {name} on {day} in the news section" for name, day in (("Ann", "Monday"), ("Bo", "Friday"), ("Cy", "Sunday"))]
+    numbers = [f"{k} {k + 1} {k + 2} {k + 3} {k + 4} {k + 5}" for k in range(3)]
+    texts = [f"{a}\n{b}\n{c}" for a, b, c in zip(beach, fields, numbers, strict=True)]
+    found = [row["text"] for row in drop_template_lines(documents(spark, texts).distinct()).orderBy("doc_id").collect()]
+    assert found == [f"{a}\n{c}" for a, c in zip(beach, numbers, strict=True)]
+
+
 def test_equal_lines_recur_by_their_length(spark):
     long = sentence(11, 51)
     texts = [f"{sentence(k, 30)}\nAll rights reserved.\nyes" for k in range(20, 26)]
