@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.staging import staged
 from farelake.llm.words import PUNCTUATION, WordHasher, runs, slices
 
 BLOCK_WORDS = 3
@@ -119,17 +120,12 @@ def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
             names=["row", "id", "n_words", "hits", "item_ids"])
 
 
-def _parts(benchmark: DataFrame) -> Iterator[list[tuple[str, str]]]:
-    """The benchmark's items in lists of bounded size, so that one broadcast never holds more."""
-    part, size = [], 0
-    for item, text in benchmark.toLocalIterator():
-        part.append((item, text))
-        size += len(text.encode())
-        if size >= PART_BYTES:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _parts(items: DataFrame) -> Iterator[DataFrame]:
+    """The benchmark's items in tables of about ``PART_BYTES``."""
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, -(-size // PART_BYTES))
+    for part in range(parts):
+        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -150,10 +146,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                         F.col(text_column).alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text")).dropna()
-    results = []
-    for part in [*_parts(items)] or [[]]:
+    results, held = [], None
+    for chosen in _parts(items):
+        if held:  # there are several parts: finish one before the next takes its memory
+            results[-1] = staged(results[-1], "passages")
+            held.destroy()
+        part = chosen.collect()
         names = np.array([item for item, _ in part], dtype=object)
-        shared = spark.sparkContext.broadcast((names, search_tables([text for _, text in part], window)))
+        held = shared = spark.sparkContext.broadcast((names, search_tables([text for _, text in part], window)))
         results.append(texts.mapInArrow(lambda batches, shared=shared: _search(batches, shared),
                                         f"row bigint, id {kind}, n_words bigint, hits array<int>, item_ids array<string>"))
     if len(results) > 1:  # the same words can be hit by items of several parts

@@ -80,6 +80,17 @@ def test_contamination_equals_direct_search(spark, monkeypatch, part_bytes):
         assert tuple(row)[1:] == (len(words), len(hit), sorted(found), bool(hit))
 
 
+def test_benchmark_parts_are_searched_one_by_one(spark, monkeypatch):
+    steps, build, write = [], decontamination.search_tables, decontamination.staged
+    monkeypatch.setattr(decontamination, "PART_BYTES", 400)
+    monkeypatch.setattr(decontamination, "search_tables", lambda *a: steps.append("build") or build(*a))
+    monkeypatch.setattr(decontamination, "staged", lambda *a: steps.append("write") or write(*a))
+    benchmark = spark.createDataFrame([(str(k), sentence(k, 12)) for k in range(12)], "item_id string, text string")
+    found = find_contamination(documents(spark, [sentence(k, 12) for k in range(12)]), benchmark)
+    assert found.where("contaminated").count() == 13
+    assert len(steps) > 2 and steps == ["build", *["write", "build"] * (len(steps) // 2)]
+
+
 def test_quality_measures_equal_plain_counts(spark):
     ledger = rule_ledger(documents(spark))
     for row in ledger.collect():
