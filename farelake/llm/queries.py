@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import find_contamination
+from farelake.llm.fill_in_middle import fill_in_middle, restored
+from farelake.llm.language_mixtures import language_mixtures, train_language_model
 from farelake.llm.licences import scan_licences, train_licence_model
 from farelake.llm.line_templates import drop_template_lines
 from farelake.llm.mixing import mix_sources
@@ -82,3 +84,19 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the licence families that its notices name."""
     docs = table(spark, root, "documents")
     return scan_licences(docs, train_licence_model(docs))
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's main language, by a model that three quarters of the labelled documents taught."""
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language_mixtures(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("share").alias("score"), "languages")
+
+
+def middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example or plain text, with digests of the output and of the text restored from it."""
+    examples = fill_in_middle(table(spark, root, "documents"))
+    return examples.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
