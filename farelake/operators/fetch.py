@@ -75,10 +75,11 @@ def page_completeness(attempts: DataFrame, responses: DataFrame, docs: DataFrame
     expected = (responses.where(F.col("http_status") == HTTP_OK).groupBy("request_id")
                 .agg(F.max("total_pages").alias("expected_pages")))
     landed = docs.groupBy("request_id").agg(F.collect_set("page").alias("pages"))
-    pages = F.when(F.col("expected_pages") > 0, F.sequence(F.lit(1), "expected_pages")).otherwise(F.array().cast("array<int>"))
-    missing = F.array_except(pages, F.coalesce("pages", F.array().cast("array<int>")))
+    none = F.array().cast("array<int>")
+    pages = F.when(F.col("expected_pages") > 0, F.sequence(F.lit(1), "expected_pages")).otherwise(none)
+    missing = F.array_except(pages, "pages")
     rows = (requests.join(expected, "request_id", "left").join(landed, "request_id", "left")
-            .withColumn("landed_pages", F.coalesce(F.size("pages"), F.lit(0)))
+            .withColumn("pages", F.coalesce("pages", none)).withColumn("landed_pages", F.size("pages"))
             .withColumn("missing_pages", F.when(F.col("expected_pages").isNotNull(), missing)))
     status = (F.when(F.col("landed_pages") == 0, "not_landed").when(F.col("expected_pages").isNull(), "unknown")
               .when(F.size("missing_pages") > 0, "partial").otherwise("complete"))

@@ -85,28 +85,27 @@ def nearest_horizon(days, horizons=HORIZONS):
 
 
 def asof_latest_observation(quotes: DataFrame, observed: DataFrame) -> DataFrame:
-    """For each quote, the latest observation of the same route, class and departure date whose
-    fetch day (UTC) is on or before the booking date.
+    """Add ``observed_price`` and ``observed_at`` to each quote: the latest observation of the same route,
+    class and departure date whose fetch day (UTC) is on or before the booking date.
 
-    Observations are first reduced to the latest one per fetch day (a map-side
-    combined aggregation), then merged with the quotes into one ordered stream
-    per flight and class; a running max carries the latest observation forward.
-    No quote is paired with every observation.
+    Observations and quotes are first reduced to one row per flight, class and day (map-side
+    combined aggregations), so that the ordered pass over a flight sees its days and not its
+    rows, however popular it is. The quotes then look up their day.
     """
-    key = ["route", "fare_class", "departure_date"]
+    flight = ["route", "fare_class", "departure_date"]
     best = F.struct(F.col("fetched_at").alias("t"), F.col("doc_id").alias("d"), (-F.col("element_no")).alias("e"),
                     F.col("price").alias("p"))
-    daily = (observed.withColumn("day", utc_date("fetched_at"))
-             .groupBy(*key, "day").agg(F.max(best).alias("obs"))
-             .select(*key, "day", F.lit(0).alias("kind"), "obs", F.lit(None).cast("bigint").alias("quote_id")))
-    asks = quotes.select("route", "fare_class", F.col("travel_date").alias("departure_date"),
-                         F.col("booking_date").alias("day"), F.lit(1).alias("kind"),
-                         F.lit(None).cast(daily.schema["obs"].dataType).alias("obs"), "quote_id")
-    w = (Window.partitionBy(*key).orderBy("day", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = daily.unionByName(asks).withColumn("latest", F.max("obs").over(w))
-    return merged.where(F.col("kind") == 1).select(
-        "quote_id", F.col("latest.p").alias("observed_price"), F.col("latest.t").alias("observed_at"))
+    fetched = (observed.withColumn("day", utc_date("fetched_at"))
+               .groupBy(*flight, "day").agg(F.max(best).alias("obs"))
+               .select(*flight, "day", F.lit(0).alias("kind"), "obs"))
+    asked = quotes.select("route", "fare_class", F.col("travel_date").alias("departure_date"), F.col("booking_date").alias("day"),
+                          F.lit(1).alias("kind"), F.lit(None).cast(fetched.schema["obs"].dataType).alias("obs")).distinct()
+    days = (Window.partitionBy(*flight).orderBy("day", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = fetched.unionByName(asked).withColumn("latest", F.max("obs").over(days)).where(F.col("kind") == 1).select(
+        F.struct(*flight, "day").alias("asked"), F.col("latest.p").alias("observed_price"), F.col("latest.t").alias("observed_at"))
+    day = F.struct("route", "fare_class", F.col("travel_date").alias("departure_date"), F.col("booking_date").alias("day"))
+    return quotes.withColumn("asked", day).join(known, "asked", "left").drop("asked")
 
 
 def quote_route(df: DataFrame) -> DataFrame:

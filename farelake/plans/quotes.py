@@ -61,8 +61,7 @@ def quote_fare_asof_match(spark: SparkSession, root: str) -> DataFrame:
     """Latest observed price of each valid quote's flight and class known on its booking date."""
     quotes = quote_route(valid_quotes(spark, root))
     matched = asof_latest_observation(quotes, common.unique_observations(spark, root))
-    out = quotes.select("quote_id", "route", "travel_date", "price").join(matched, "quote_id", "left")
-    return out.select(
+    return matched.select(
         "quote_id", "route", "observed_price", "observed_at",
         F.datediff("travel_date", utc_date("observed_at")).alias("observed_lead_days"),
         (F.try_divide(F.col("price").cast("double"), F.col("observed_price").cast("double")) - 1).alias("price_ratio"))

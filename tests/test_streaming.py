@@ -4,7 +4,6 @@ import os
 from farelake.operators.offers import OFFER_COLUMNS, distinct_offers, flatten_offers
 from farelake.operators.quotes import QUOTE_COLUMNS, first_arrivals
 from farelake.streaming import jobs
-from farelake.streaming.sinks import write_batch
 from helpers import document, documents_df, element, ts
 from test_quotes import QUOTE_SCHEMA, quote
 
@@ -76,12 +75,18 @@ def test_landing_volume_counts_distinct_on_time_documents(spark, scratch):
     assert [r.doc_id for r in spark.read.parquet(f"{scratch}/late").collect()] == [5]
 
 
-def test_quote_redelivered_after_a_week_gives_no_second_row(spark, scratch):
+def test_quotes_are_scored_once_and_rejects_kept_apart(spark, scratch):
     first = ts(2024, 5, 1, 9)
-    for batch, times in enumerate([[first], [first + dt.timedelta(days=9)]]):
-        fresh = jobs.new_first_arrivals(spark, spark.createDataFrame([quote(1, t) for t in times], QUOTE_SCHEMA), f"{scratch}/seen", batch)
-        write_batch(fresh, f"{scratch}/seen", batch, ["ingest_date"])
-    assert [r.ingested_at for r in spark.read.parquet(f"{scratch}/seen").collect()] == [dt.datetime(2024, 5, 1, 9)]
+    arrivals = [[quote(1, first), quote(2, first, origin="XXX")], [quote(1, first + dt.timedelta(days=9), price="7.00"), quote(3, first)]]
+    frames = [spark.createDataFrame(rows, QUOTE_SCHEMA) for rows in arrivals]
+    land_files(spark, frames, f"{scratch}/landing")
+    airports = spark.createDataFrame([("LHR",), ("CDG",)], "iata_code string")
+    for _ in range(2):
+        jobs.score_quotes_stream(spark, f"{scratch}/landing/*", frames[0].schema, airports, lambda valid: valid.select("quote_id", "route", "price"),
+                                 f"{scratch}/scored", f"{scratch}/rejects", f"{scratch}/cp", max_files=1)
+    scored = spark.read.parquet(f"{scratch}/scored").orderBy("quote_id").collect()
+    assert [(r.quote_id, r.route, str(r.price), r.batch_id) for r in scored] == [(1, "LHR-CDG", "100.00", 0), (3, "LHR-CDG", "100.00", 1)]
+    assert [(r.quote_id, r.reasons) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(2, ["origin"])]
 
 
 def test_late_fetch_attempts_count(spark, scratch):
