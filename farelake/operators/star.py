@@ -53,6 +53,18 @@ def dim_holiday(enriched: DataFrame) -> DataFrame:
                          "origin_holiday_name", "destination_holiday_name", "holiday_date")
 
 
+def new_holiday_keys(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """The combinations of ``found`` (a holiday dimension) that ``stored`` lacks, with the keys after its largest one.
+
+    They keep the order in which ``found`` numbers them. Nulls compare equal.
+    """
+    held = stored.select(F.struct(*HOLIDAY_NATURAL_KEY).alias("held"))
+    new = found.join(held, F.struct(*HOLIDAY_NATURAL_KEY) == F.col("held"), "left_anti")
+    last = stored.agg(F.coalesce(F.max("holiday_key"), F.lit(0)).alias("last_key"))
+    place = F.row_number().over(Window.orderBy("holiday_key"))
+    return new.join(F.broadcast(last)).select((place + F.col("last_key")).alias("holiday_key"), *[c for c in found.columns if c != "holiday_key"])
+
+
 def dim_currency(verified: DataFrame) -> DataFrame:
     """Currencies of the verified fares with the routes and rows using them."""
     return verified.groupBy("currency_code").agg(F.count_distinct("route").alias("routes"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from farelake.functions.columns import PRICE_COLUMNS
 from farelake.operators.offers import flatten_offers
 from farelake.plans import common
 from farelake.session import job_folder
-from farelake.sources.bronze import VERIFIED_YEARS, read_landing, split_error_documents, write_landing
+from farelake.sources.bronze import VERIFIED_YEARS, damaged_files, read_landing, split_error_documents, write_landing
 from farelake.sources import tables
-from farelake.sources.layers import overwrite_partitions, overwrite_table, read_layer
+from farelake.sources.layers import append_rows, overwrite_partitions, overwrite_table, read_layer, unseen
 from farelake.sources.raw_files import parse_files
 
 
@@ -62,8 +64,8 @@ def tolerant_month_report(spark: SparkSession, docs: DataFrame, years=VERIFIED_Y
 
 
 def bronze_tolerant_read(spark: SparkSession, root: str, years=VERIFIED_YEARS) -> DataFrame:
-    """Load every readable month folder, quarantine error documents with their error title,
-    and report missing months instead of failing."""
+    """Load every readable month folder, quarantine error documents with their error title, name
+    damaged files, and report missing months instead of failing."""
     folder = job_folder(spark, "tolerant_read")
     landing = f"{folder}/raw"
     docs = common.documents(spark, root)
@@ -73,6 +75,7 @@ def bronze_tolerant_read(spark: SparkSession, root: str, years=VERIFIED_YEARS) -
     overwrite_partitions(rejected.select("doc_id", "route", "year", "month", "fetched_at", "landed_at",
                                          F.get("errors", F.lit(0))["title"].alias("error_title")),
                          f"{folder}/quarantine", ["route"])
+    overwrite_table(damaged_files(spark, landing), f"{folder}/damaged_files")
     all_routes = read.select("route").distinct()
     in_years = read.where(F.col("year").isin(list(years)))
     report = tolerant_month_report(spark, in_years, years)
@@ -104,3 +107,37 @@ def landing_zone_import(spark: SparkSession, root: str) -> DataFrame:
     files = tables.service_responses(spark, root).where("file_path is not null").select(
         "response_id", F.col("file_path").alias("path"), F.col("received_at").alias("fetched_at"), "body")
     return import_files(spark, files, job_folder(spark, "file_import"))
+
+
+# Time (UTC) before which the first run finds its files; the second finds all.
+FIRST_FILES_END = datetime(2023, 1, 1, tzinfo=timezone.utc)
+
+
+def read_new_files(spark: SparkSession, files: DataFrame, folder: str, run: int) -> None:
+    """Read the ``files`` (response_id, path, body, ...) that the ledger in ``folder`` lacks, and enter them.
+
+    A file's entry and its content are written together, so that a run that stopped has either both or neither.
+    """
+    new = unseen(spark, files, f"{folder}/files", ["response_id"])
+    append_rows(parse_files(new).withColumn("read_in_run", F.lit(run)), f"{folder}/files")
+
+
+def file_ledger(files: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each file read so far: when, how it went, and which landed document replaces it if it was of no use."""
+    later = docs.groupBy("request_id", "page").agg(F.max("doc_id").alias("replacement"))
+    good = F.col("status") == "read"
+    return files.join(later, ["request_id", "page"], "left").select(
+        "response_id", F.col("path").alias("file_path"), "read_in_run", "status",
+        F.when(good, F.coalesce(F.array_size("data"), F.lit(0))).alias("elements"),
+        F.when(~good, F.col("replacement")).alias("replaced_by_doc_id"))
+
+
+def landing_file_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Two runs over the landed files, the second of which reads only what the first had not found; returns the ledger."""
+    folder = job_folder(spark, "file_ledger")
+    files = tables.service_responses(spark, root).where("file_path is not null").select(
+        "response_id", "request_id", "page", F.col("file_path").alias("path"), "received_at", "body")
+    early = F.col("received_at") < F.timestamp_micros(F.lit(int(FIRST_FILES_END.timestamp() * 1_000_000)))
+    read_new_files(spark, files.where(early), folder, 1)
+    read_new_files(spark, files, folder, 2)
+    return file_ledger(read_layer(spark, f"{folder}/files"), common.documents(spark, root))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.holidays import enrich_holidays
 from farelake.operators.offers import flatten_offers
-from farelake.operators.star import dim_airport, fact_flight
+from farelake.operators.star import dim_airport, dim_holiday, fact_flight, new_holiday_keys
 from farelake.operators.verified import VERIFIED_COLUMNS, VERIFIED_KEY, verified_batch
 from farelake.plans import common
 from farelake.plans.holidays import ENRICHED_COLUMNS, calendar
@@ -18,7 +18,7 @@ from farelake.plans.verified import STORED_BATCH
 from farelake.session import job_folder
 from farelake.sources import tables
 from farelake.sources.bronze import VERIFIED_YEARS
-from farelake.sources.layers import append_new_keys, append_rows, overwrite_table, read_layer, replace_routes, unseen
+from farelake.sources.layers import append_new_keys, append_rows, overwrite_table, read_layer, replace_routes, table_exists, unseen
 
 # Landing times (UTC) that end the first and the second delivery; the third takes everything.
 DELIVERIES = (datetime(2023, 1, 1, tzinfo=timezone.utc), datetime(2024, 1, 1, tzinfo=timezone.utc), None)
@@ -54,6 +54,25 @@ def layer_delivery_update(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, f"{folder}/fact_flight").select(*FACT_COLUMNS, "added_in_run")
 
 
+def refresh_holidays(spark: SparkSession, fares: DataFrame, path: str, run: int) -> None:
+    """Add the holiday combinations of enriched ``fares`` that the dimension at ``path`` lacks; stored keys never change.
+
+    A repeated refresh adds nothing.
+    """
+    columns = "holiday_key bigint, holiday_name string, origin_holiday_name string, destination_holiday_name string, holiday_date date"
+    stored = read_layer(spark, path) if table_exists(spark, path) else spark.createDataFrame([], columns)
+    append_rows(new_holiday_keys(dim_holiday(fares), stored).withColumn("added_in_run", F.lit(run)), path)
+
+
+def holiday_key_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh one stored holiday dimension with each of three deliveries; returns it with the run that added each row."""
+    path, docs = f"{job_folder(spark, 'holiday_keys')}/dim_holiday", common.documents(spark, root, VERIFIED_YEARS)
+    for run, end in enumerate(DELIVERIES, 1):
+        fares = verified_batch(flatten_offers(landed_before(docs, end)))
+        refresh_holidays(spark, enrich_holidays(fares, tables.airports(spark, root), calendar(spark, root)), path, run)
+    return read_layer(spark, path)
+
+
 def reprocess_routes(spark: SparkSession, docs: DataFrame, airports: DataFrame, cal: DataFrame, folder: str,
                      routes: list[str]) -> None:
     """Replace the rows of ``routes`` in the stored verified and enriched tables by those computed from ``docs``."""

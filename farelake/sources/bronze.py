@@ -74,26 +74,8 @@ def write_landing(docs: DataFrame, root: str) -> None:
      .partitionBy(*LANDING_PARTITIONS).option("timestampFormat", TIMESTAMP_FORMAT).json(root))
 
 
-def landing_exists(spark: SparkSession, root: str) -> bool:
-    """Whether the landing zone's folder is there."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
-def append_landing(docs: DataFrame, root: str) -> None:
-    """Land the documents whose request and page the landing zone lacks; files already there stay.
-
-    Landing one fetch run again adds nothing, and a later run adds to the months of earlier ones.
-    """
-    key = ["request_id", "page"]
-    if landing_exists(docs.sparkSession, root):
-        docs = docs.join(read_landing(docs.sparkSession, root).select(*key).distinct(), key, "left_anti")
-    (docs.select(*[f.name for f in DOCUMENT_SCHEMA.fields]).hint("rebalance", *LANDING_PARTITIONS)
-     .write.mode("append").option("timestampFormat", TIMESTAMP_FORMAT).partitionBy(*LANDING_PARTITIONS).json(root))
-
-
-def _landing_reader(spark: SparkSession, tolerant: bool):
-    reader = (spark.read.schema(StructType(FILE_SCHEMA.fields + [
+def _landing_reader(spark: SparkSession, tolerant: bool, *more: StructField):
+    reader = (spark.read.schema(StructType(FILE_SCHEMA.fields + list(more) + [
         StructField("year", IntegerType()), StructField("route", StringType()), StructField("month", IntegerType())]))
         .option("timestampFormat", TIMESTAMP_FORMAT))
     if tolerant:
@@ -114,6 +96,23 @@ def read_landing(spark: SparkSession, root: str, years=None, routes=None, tolera
     return df.select(*[f.name for f in DOCUMENT_SCHEMA.fields])
 
 
+def damaged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files of the landing zone that a tolerant read passes over, wholly or in part.
+
+    Compares a listing of the files with the documents read from each. Returns ``path``, ``bytes``,
+    ``documents`` (whole ones) and ``damaged_lines``. An empty file is not damaged.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json*").load(root)
+              .select(path, F.col("length").alias("bytes")))
+    broken = StructField("broken", StringType())
+    read = (_landing_reader(spark, True, broken).option("columnNameOfCorruptRecord", "broken").json(root)
+            .select(path, "broken", "doc_id").groupBy("path").agg(
+                F.count_if(F.col("doc_id").isNotNull() & F.col("broken").isNull()).alias("documents"), F.count("broken").alias("damaged_lines")))
+    counted = listed.join(read, "path", "left").fillna(0, ["documents", "damaged_lines"])
+    return counted.where((F.col("damaged_lines") > 0) | ((F.col("documents") == 0) & (F.col("bytes") > 0)))
+
+
 def split_error_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected): a document is rejected when data is null or the service returned errors."""
     rejected = F.col("data").isNull() | F.col("errors").isNotNull()

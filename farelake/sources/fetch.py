@@ -21,7 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.bronze import FILE_SCHEMA, append_landing
+from farelake.sources.layers import table_exists
+from farelake.sources.raw_files import FILE_BODY
+from farelake.sources.runs import land_run, read_runs
 
 MAX_ATTEMPTS = 10
 RETRY_WAIT_SECONDS = 30.0
@@ -38,16 +40,15 @@ def _fetch_partition(make_transport: Callable, max_attempts: int, wait_seconds:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
         for requests in batches:
-            out: list[dict] = []
             for request in requests.to_dict("records"):
-                out.extend(fetch_one(transport, request, max_attempts, wait_seconds))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+                for row in fetch_one(transport, request, max_attempts, wait_seconds):
+                    yield pd.DataFrame([row], columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
     return run
 
 
 def fetch_one(transport: Callable, request: dict, max_attempts: int = MAX_ATTEMPTS,
-              wait_seconds: float = RETRY_WAIT_SECONDS) -> list[dict]:
-    """All pages of one request. One 'attempt' row per try; one 'page' row per page received.
+              wait_seconds: float = RETRY_WAIT_SECONDS) -> Iterator[dict]:
+    """All pages of one request, each as soon as it came. One 'attempt' row per try; one 'page' row per page received.
 
     An attempt walks the pages from where the previous attempt stopped; a
     failed page fails the attempt, and after ``max_attempts`` failures the
@@ -55,7 +56,6 @@ def fetch_one(transport: Callable, request: dict, max_attempts: int = MAX_ATTEMP
     """
     base = {"request_id": request["request_id"], "route": request["route"],
             "departure_date": request["departure_date"]}
-    rows: list[dict] = []
     page = 1
     for attempt in range(1, max_attempts + 1):
         started = _now()
@@ -67,18 +67,17 @@ def fetch_one(transport: Callable, request: dict, max_attempts: int = MAX_ATTEMP
             if status != 200:
                 ok = False
                 break
-            rows.append({**base, "kind": "page", "attempt_no": attempt, "page": page, "started_at": started,
-                         "finished_at": _now(), "http_status": 200, "error_code": None, "body": reply.get("body")})
+            yield {**base, "kind": "page", "attempt_no": attempt, "page": page, "started_at": started,
+                   "finished_at": _now(), "http_status": 200, "error_code": None, "body": reply.get("body")}
             if not reply.get("has_next"):
                 break
             page += 1
-        rows.append({**base, "kind": "attempt", "attempt_no": attempt, "page": page, "started_at": started,
-                     "finished_at": _now(), "http_status": status, "error_code": None if ok else error, "body": None})
+        yield {**base, "kind": "attempt", "attempt_no": attempt, "page": page, "started_at": started,
+               "finished_at": _now(), "http_status": status, "error_code": None if ok else error, "body": None}
         if ok:
             break
         if attempt < max_attempts and wait_seconds > 0:
             time.sleep(wait_seconds)
-    return rows
 
 
 def fetch_pages(requests: DataFrame, make_transport: Callable, parallelism: int = 8,
@@ -92,26 +91,25 @@ def fetch_pages(requests: DataFrame, make_transport: Callable, parallelism: int
     return requests.repartition(parallelism).mapInPandas(fn, FETCH_SCHEMA)
 
 
-PAGE_BODY_SCHEMA = FILE_SCHEMA  # the fields of a landed document besides ids and times
-
-
-def pages_as_documents(fetched: DataFrame) -> DataFrame:
-    """Received pages as landing documents, filed by the request's departure year, route and month."""
-    pages = fetched.where(F.col("kind") == "page")
-    body = F.from_json("body", "struct<meta: struct<count: int, links: struct<self: string>>, data: array<struct<"
-                               "type: string, origin: struct<iataCode: string>, destination: struct<iataCode: string>, "
-                               "departureDate: string, transportType: string, currencyCode: string, oneWay: boolean, "
-                               "priceMetrics: array<struct<amount: string, quartileRanking: string>>>>, "
-                               "errors: array<struct<status: int, code: int, title: string, detail: string>>>")
-    doc_id = F.xxhash64("request_id", "page")
+def pages_as_documents(pages: DataFrame) -> DataFrame:
+    """Landed pages as documents, filed by their departure year, route and month."""
+    body = F.from_json("body", FILE_BODY).alias("b")
     return pages.select(
-        doc_id.alias("doc_id"), "request_id", "page", F.year("departure_date").alias("year"), "route",
-        F.month("departure_date").alias("month"), F.col("finished_at").alias("fetched_at"),
-        F.current_timestamp().alias("landed_at"), body.alias("b")).select(
+        F.col("response_id").alias("doc_id"), "request_id", "page", F.year("departure_date").alias("year"), "route",
+        F.month("departure_date").alias("month"), F.col("received_at").alias("fetched_at"),
+        F.current_timestamp().alias("landed_at"), body).select(
         "doc_id", "request_id", "page", "year", "route", "month", "fetched_at", "landed_at", "b.meta", "b.data",
         "b.errors")
 
 
-def land_fetched(fetched: DataFrame, landing_root: str) -> None:
-    """Add received pages to the landing zone; pages of earlier runs stay, and a rerun doesn't double its own."""
-    append_landing(pages_as_documents(fetched), landing_root)
+def land_fetched(fetched: DataFrame, path: str, run_id: str) -> None:
+    """Land the pages of a fetch run; landing the same ones again adds nothing.
+
+    ``fetched`` is read from storage, as computing it anew would fetch again. Pages are
+    numbered after the largest number of the table, so that no two share one.
+    """
+    spark = fetched.sparkSession
+    last = read_runs(spark, path).agg(F.max("response_id")).first()[0] if table_exists(spark, path) else None
+    pages = fetched.where(F.col("kind") == "page").withColumn("received_at", F.col("finished_at")).withColumn(
+        "response_id", F.monotonically_increasing_id() + F.lit((last or 0) + 1))
+    land_run(pages, path, run_id, answer=("request_id", "page", "received_at"))

@@ -8,6 +8,8 @@ same table.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,11 @@ def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     append_rows(unseen(spark, df, path, keys), path, partition_by)
 
 
+def partition_folder(path: str, column: str, value: str) -> str:
+    """Where a table partitioned by ``column`` keeps the rows of one value."""
+    return f"{path}/{column}={quote(value, safe=' ')}"
+
+
 def replace_routes(df: DataFrame, path: str, routes: list[str]) -> None:
     """Make df the table's rows of ``routes``; other routes stay as they are.
 
@@ -90,7 +97,7 @@ def replace_routes(df: DataFrame, path: str, routes: list[str]) -> None:
     overwrite_partitions(df, path, ["route"])
     held = {row["route"] for row in df.select("route").distinct().collect()}
     for route in sorted(set(routes) - held):
-        df.where("false").drop("route").write.mode("overwrite").parquet(f"{path}/route={route}")
+        df.where("false").drop("route").write.mode("overwrite").parquet(partition_folder(path, "route", route))
 
 
 def append_evolving(df: DataFrame, path: str) -> None:
