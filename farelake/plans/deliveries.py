@@ -17,18 +17,14 @@ from farelake.plans.star import FACT_COLUMNS
 from farelake.plans.verified import STORED_BATCH
 from farelake.session import job_folder
 from farelake.sources import tables
-from farelake.sources.bronze import VERIFIED_YEARS
-from farelake.sources.layers import append_new_keys, append_rows, overwrite_table, read_layer, replace_routes, table_exists, unseen
+from farelake.sources.bronze import VERIFIED_YEARS, landed_before
+from farelake.sources.layers import append_new_keys, append_rows, overwrite_partitions, overwrite_table, read_layer, replace_routes, table_exists, unseen
 
 # Landing times (UTC) that end the first and the second delivery; the third takes everything.
 DELIVERIES = (datetime(2023, 1, 1, tzinfo=timezone.utc), datetime(2024, 1, 1, tzinfo=timezone.utc), None)
 REPROCESSED_ROUTES = ("LHR-CDG", "CDG-AMS", "LHR-AMS", "BCN-FCO")
 
 
-def landed_before(docs: DataFrame, end: datetime | None) -> DataFrame:
-    return docs if end is None else docs.where(F.col("landed_at") < F.timestamp_micros(F.lit(int(end.timestamp() * 1_000_000))))
-
-
 def deliver(spark: SparkSession, docs: DataFrame, airports: DataFrame, cal: DataFrame, folder: str, run: int) -> None:
     """Add what ``docs`` has new to the verified, enriched and fact tables in ``folder``.
 
@@ -54,6 +50,30 @@ def layer_delivery_update(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, f"{folder}/fact_flight").select(*FACT_COLUMNS, "added_in_run")
 
 
+HOLIDAY_COLUMNS = ["is_origin_holiday", "is_destination_holiday", "origin_holiday_name", "destination_holiday_name", "is_holiday_route",
+                   "holiday_name"]
+
+
+def correct_holidays(spark: SparkSession, path: str, airports: DataFrame, cal: DataFrame) -> DataFrame:
+    """Correct the holidays of a stored fare table (partitioned by route) after its calendar changed; returns each change.
+
+    Fares are compared with the calendar and not with another table, so that every table
+    can be corrected by itself, and a run that stopped between two of them is finished by the next.
+    Only routes with a change are written.
+    """
+    stored, fresh = read_layer(spark, path), job_folder(spark, "corrected_holidays")
+    names = ("origin_holiday_name", "destination_holiday_name")
+    kept = stored.select(
+        *[c for c in stored.columns if c not in HOLIDAY_COLUMNS], *[F.col(c).alias(f"old_{c}") for c in names])
+    changed = ~(F.col("old_origin_holiday_name").eqNullSafe(F.col("origin_holiday_name"))
+                & F.col("old_destination_holiday_name").eqNullSafe(F.col("destination_holiday_name")))
+    overwrite_table(enrich_holidays(kept, airports, cal).withColumn("changed", changed), f"{fresh}/fares")
+    corrected = read_layer(spark, f"{fresh}/fares")
+    routes = corrected.where("changed").select("route").distinct()
+    overwrite_partitions(corrected.join(routes, "route", "left_semi").select(*stored.columns), path, ["route"])
+    return corrected.where("changed").select("route", "departure_date", *[c for name in names for c in (f"old_{name}", name)])
+
+
 def refresh_holidays(spark: SparkSession, fares: DataFrame, path: str, run: int) -> None:
     """Add the holiday combinations of enriched ``fares`` that the dimension at ``path`` lacks; stored keys never change.
 

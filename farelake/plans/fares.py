@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import MONEY, PRICE_COLUMNS, fare_class_rows, utc_date
+from farelake.operators.journeys import one_stop_journeys
 from farelake.operators.offers import observations
 from farelake.operators.verified import verified_prices
 from farelake.plans import common
@@ -215,6 +216,12 @@ def price_drops(offers: DataFrame) -> DataFrame:
                                           share.alias("drop_share"))
 
 
+def one_stop_fares(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest journey with one change between any two airports on a date, next to the direct fare."""
+    legs = common.verified(spark, root).where("one_way")
+    return one_stop_journeys(verified_prices(legs, ["origin", "destination", "departure_date", "currency_code"]))
+
+
 def fare_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every fetched price that fell by a tenth or more since the fetch before."""
     return price_drops(common.offers(spark, root))

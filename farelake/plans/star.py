@@ -82,11 +82,9 @@ def export_fact(fact: DataFrame, path: str) -> None:
 
 
 def fact_parquet_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export the fact table by route (twice, to show it replaces) and read the export back."""
+    """Export the fact table by route and read the export back."""
     path = f"{job_folder(spark, 'fact_export')}/fact_flight"
-    fact = fact_flight_build(spark, root)
-    export_fact(fact, path)
-    export_fact(fact, path)
+    export_fact(fact_flight_build(spark, root), path)
     return read_layer(spark, path).select(*FACT_COLUMNS)
 
 

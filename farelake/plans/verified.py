@@ -21,7 +21,7 @@ from farelake.operators.quality import passing_rows, quality_gate
 from farelake.operators.verified import VERIFIED_COLUMNS, VERIFIED_KEY, conform_verified, verified_batch
 from farelake.session import job_folder
 from farelake.sources.bronze import DOCUMENT_SCHEMA, VERIFIED_YEARS, read_documents
-from farelake.sources.layers import append_new_keys, overwrite_partitions, read_layer
+from farelake.sources.layers import append_new_keys, overwrite_partitions, overwrite_table, read_layer
 from farelake.sources.tables import table_path
 
 
@@ -39,6 +39,9 @@ class VerifiedRun:
     def snapshot(self) -> str:
         return f"{self.folder}/silver_snapshot"
 
+    def offers(self, run_id: str) -> str:
+        return f"{self.folder}/checked_offers/{run_id}"
+
     @property
     def rejects(self) -> str:
         return f"{self.folder}/offer_rejects"
@@ -76,7 +79,9 @@ def run_verified_job(spark: SparkSession, docs: DataFrame, folder: str, run_id:
     overwrite_partitions(docs.select(*[f.name for f in DOCUMENT_SCHEMA.fields]), run.snapshot, ["route"])
     snapshot = read_layer(spark, run.snapshot)
 
-    checked = validate_offers(flatten_offers(snapshot, with_metric_count=True))
+    overwrite_table(validate_offers(flatten_offers(snapshot, with_metric_count=True)).select(*OFFER_COLUMNS, "valid", "reasons"),
+                    run.offers(run_id))
+    checked = read_layer(spark, run.offers(run_id))
     overwrite_partitions(checked.where(~F.col("valid")).select(*OFFER_COLUMNS, "reasons"), run.rejects, ["route"])
 
     overwrite_partitions(verified_batch(checked.where("valid")).withColumn("run_id", F.lit(run_id)), run.batches, ["run_id", "route"])

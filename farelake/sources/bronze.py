@@ -7,6 +7,8 @@ inference pass runs over the files.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -62,6 +64,11 @@ def read_documents(spark: SparkSession, path: str, years=None) -> DataFrame:
     return df.where(F.col("year").isin(list(years))) if years is not None else df
 
 
+def landed_before(docs: DataFrame, end: datetime | None) -> DataFrame:
+    """Documents that landed before a moment, or all of them."""
+    return docs if end is None else docs.where(F.col("landed_at") < F.timestamp_micros(F.lit(int(end.timestamp() * 1_000_000))))
+
+
 def write_landing(docs: DataFrame, root: str) -> None:
     """Land documents as JSON lines under year=/route=/month= folders.
 

@@ -3,8 +3,11 @@ import json
 
 from helpers import document, documents_df, element, ts
 from farelake.plans.bronze import import_files
-from farelake.plans.deliveries import deliver, reprocess_routes
-from farelake.operators.verified import VERIFIED_KEY
+from farelake.plans.deliveries import correct_holidays, deliver, reprocess_routes
+from farelake.operators.holidays import enrich_holidays
+from farelake.operators.offers import flatten_offers
+from farelake.operators.verified import VERIFIED_KEY, verified_batch
+from farelake.sources.layers import overwrite_table
 
 AIRPORTS = "iata_code string, airport_name string, country_code string"
 CALENDAR = "country_code string, holiday_date date, holiday_name string"
@@ -74,3 +77,16 @@ def test_import_quarantines_files_that_cannot_be_read(spark, scratch):
         (1, 1, 2023, "LHR-CDG", 7, "410.00"), (1, 2, 2023, "LHR-CDG", 7, "410.00")]
     reasons = {r.response_id: r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
     assert reasons == {k: "text" for k in (2, 3, 4, 5, 6, 7, 11)} | {8: "path", 10: "Unavailable"}
+
+
+def test_corrected_calendar_corrects_stored_fares_once(spark, scratch):
+    airports, cal = lookups(spark)
+    docs = [document(1, [element(date="2023-07-14"), element(date="2023-07-15")]), document(2, [element("LHR", "LHR")], route="LHR-LHR")]
+    fares = verified_batch(flatten_offers(documents_df(spark, docs)))
+    old = spark.createDataFrame([("FR", dt.date(2023, 7, 15), "Wrong day")], CALENDAR)
+    overwrite_table(enrich_holidays(fares, airports, old), f"{scratch}/fares", ["route"])
+    changes = {r.departure_date.day: tuple(r)[2:] for r in correct_holidays(spark, f"{scratch}/fares", airports, cal).collect()}
+    assert changes == {14: (None, None, None, "Fête nationale"), 15: (None, None, "Wrong day", None)}
+    assert correct_holidays(spark, f"{scratch}/fares", airports, cal).count() == 0
+    overwrite_table(enrich_holidays(fares, airports, cal), f"{scratch}/right", ["route"])
+    assert table(spark, f"{scratch}/fares") == table(spark, f"{scratch}/right")

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from farelake.operators.quotes import (
-    asof_latest_observation, first_arrivals, nearest_horizon, normalise_quotes, validate_quotes,
+    asof_latest_observation, first_arrivals, later_prices, nearest_horizon, normalise_quotes, validate_quotes,
 )
 from helpers import ts
 
@@ -71,3 +71,20 @@ def test_asof_match_equals_brute_force(spark):
         actual = got.get(qid, (None, None))
         actual = (actual[0], None if actual[1] is None else actual[1].replace(tzinfo=None))
         assert actual == expected, qid
+
+
+def test_lowest_later_price_equals_brute_force(spark):
+    rnd = random.Random(8)
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    moment = lambda: start + dt.timedelta(hours=rnd.randint(0, 24 * 12))
+    observed = [("A-B", "First", rnd.choice(["EUR", "USD"]), D(2024, 3, rnd.randint(8, 10)), moment(), Decimal(rnd.randint(1, 99))) for _ in range(150)]
+    quotes = [(k, "A-B", "First", rnd.choice(["EUR", "USD", None]), D(2024, 3, rnd.randint(8, 11)), moment()) for k in range(200)]
+    flight = "route string, fare_class string, currency_code string"
+    found = later_prices(spark.createDataFrame(quotes, f"quote_id int, {flight}, travel_date date, submitted_at timestamp"),
+                         spark.createDataFrame(observed, f"{flight}, departure_date date, fetched_at timestamp, price decimal(12,2)"))
+    expected = {}
+    for quote_id, *trip, submitted in quotes:
+        later = [price for *other, at, price in observed if other == trip and at > submitted and at.date() <= trip[3]]
+        if later:
+            expected[quote_id] = min(later)
+    assert dict(map(tuple, found.collect())) == expected and expected
