@@ -23,15 +23,21 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "text")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one value with a stored ``key`` of its own, as ids may be missing or shared."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed")
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the current quality policy rejects."""
     return rule_ledger(_whole(docs), "document").where(passes("v1")).select("document.*")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; documents without an id go."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies."""
+    keyed = _keyed(docs)
+    first = near_duplicates(keyed.select("key", "document.text"), "key").where("key = component_id").select("key")
+    return keyed.join(first, "key", "left_semi").select("document.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,19 +47,18 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights; rows that share an id fare alike."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").cast("int").alias("copies"))
-    taken = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Repeat or leave out documents so that the sources reach their weights."""
+    keyed = _keyed(docs)
+    copies = mix_sources(keyed.select("key", "document.text", "document.source"), id_column="key").where("copies > 0").select("key", "copies")
+    taken = keyed.join(copies, "key").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return taken.select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, and each repetition of one, its ``shard`` and ``slot``."""
-    text = F.coalesce("text", F.lit(""))
-    places = assign_shards(docs).groupBy(F.struct("doc_id", "size", "text_crc32").alias("of")).agg(
-        F.collect_list(F.struct("shard", "slot")).alias("places"))
-    same = F.struct(F.col("doc_id"), (F.octet_length(text) + 1).cast("bigint"), F.crc32(text))
-    return docs.distinct().join(places, same.eqNullSafe(F.col("of"))).select(*docs.columns, F.inline("places"))
+    """Give each document, and each repetition of one, its ``shard`` and ``slot``; columns of these names are replaced."""
+    keyed = _keyed(docs.drop("shard", "slot"))
+    places = assign_shards(keyed.select("key", "document.text"), id_column="key").select("key", "shard", "slot")
+    return keyed.join(places, "key").select("document.*", "shard", "slot")
 
 
 STAGES = [
