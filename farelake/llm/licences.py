@@ -1,7 +1,8 @@
-"""Find licence notices by their known wording, and tell their family with a classifier.
+"""Find licence notices with a classifier, and confirm them by their known wording.
 
-A notice may be wrapped over several lines or stand inside a longer one. So texts are
-searched for passages that hold most of a notice's word pairs, wherever lines end.
+A notice may be wrapped over several lines or stand inside a longer one. So the classifier
+judges every run of words of a text, wherever lines end. Where one looks like a licence, the text
+is compared with the known notices, and a passage that holds most of one's word pairs confirms it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
+        "Apache License Version 2.0, January 2004",
     ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
@@ -39,6 +41,11 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "Distributed under the terms of the GPL v2.",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
     "mit": [
         "Released under the MIT License.", "Licensed under the MIT license.",
@@ -48,16 +55,21 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
 }
 # Short tags by licence family. One counts only if it stands there whole, as its last word alone names the licence.
 TAGS = {
-    "apache": ["SPDX-License-Identifier: Apache", "License :: OSI Approved :: Apache"],
-    "bsd": ["SPDX-License-Identifier: BSD", "License :: OSI Approved :: BSD"],
-    "creative-commons": ["SPDX-License-Identifier: CC-BY", "SPDX-License-Identifier: CC0"],
+    "apache": ["SPDX-License-Identifier: Apache", "License: Apache", "License :: OSI Approved :: Apache"],
+    "bsd": ["SPDX-License-Identifier: BSD", "License: BSD", "License :: OSI Approved :: BSD"],
+    "creative-commons": ["SPDX-License-Identifier: CC-BY", "SPDX-License-Identifier: CC0", "License: CC-BY"],
     "gpl": ["SPDX-License-Identifier: GPL", "SPDX-License-Identifier: LGPL", "SPDX-License-Identifier: AGPL",
-            "License :: OSI Approved :: GNU"],
-    "mit": ["SPDX-License-Identifier: MIT", "License :: OSI Approved :: MIT"],
-    "mozilla": ["SPDX-License-Identifier: MPL", "License :: OSI Approved :: Mozilla"],
+            "License: GPL", "License :: OSI Approved :: GNU"],
+    "isc": ["SPDX-License-Identifier: ISC", "License: ISC", "Released under the ISC License", "License :: OSI Approved :: ISC"],
+    "mit": ["SPDX-License-Identifier: MIT", "License: MIT", "License :: OSI Approved :: MIT"],
+    "mozilla": ["SPDX-License-Identifier: MPL", "License: MPL", "License :: OSI Approved :: Mozilla"],
+    "unlicense": ["SPDX-License-Identifier: Unlicense", "License: Unlicense", "Released under the Unlicense", "License :: OSI Approved :: The Unlicense"],
 }
 FAMILIES = list(NOTICES)
 UNKNOWN = len(FAMILIES)
@@ -66,14 +78,17 @@ OTHER_NOTICES = [
     "All rights reserved.", "Used by permission of the author.", "This page is for general information and gives no legal advice.",
     "Subject to our terms of service and privacy policy.", "The license of this driver was revoked under the new general law.",
     "Copies of the documentation are available free of charge in the public library.",
-    "SPDX-License-Identifier: Zlib", "License :: OSI Approved :: ISC License",
+    "SPDX-License-Identifier: Zlib", "License :: OSI Approved :: zlib/libpng License",
 ]
 FEATURES = 1 << 14
 SAMPLE_PARAGRAPHS = 4000  # corpus paragraphs that the classifier sees as unknown text; a third of them calibrate it
+SAMPLE_CHARACTERS = 2000  # of each of them
 VARIATIONS = 40  # of each notice
 FALSE_ALARMS = 0.001  # share of unknown text that may pass as a family before the comparison
 CONFIRMED = 0.6  # share of a notice's word pairs that a passage must hold
 REACH = 2  # words that a passage may have for each word of its notice
+WINDOWS = (4, 12, 32)  # words of the runs that the classifier judges; each starts at half of the one before
+NOTABLE = 0.05  # probability of all families from which a run is compared with the notices
 
 
 def _features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +142,27 @@ class LicenceModel:
         odds = np.exp(score - score.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
+    def notable(self, words: np.ndarray) -> np.ndarray:
+        """Which words lie in a run that looks like a licence, or near enough to belong to one that does."""
+        table, n = np.ascontiguousarray(self.weights.T, np.float32), len(words)
+        score = table[(words >> np.uint64(64 - 14)).astype(np.int64)]
+        score[:-1] += table[(runs(words, 2) >> np.uint64(64 - 14)).astype(np.int64)]
+        total = np.concatenate([np.zeros((1, score.shape[1])), np.cumsum(score, axis=0, dtype=np.float64)])
+        edges, reach = np.zeros(n + 1, np.int64), max(reach for *_, reach in self.notices)
+        for size in WINDOWS:
+            low = np.arange(0, n, size // 2)
+            high = np.minimum(low + size, n)
+            odds = (total[high] - total[low]) / np.sqrt(2 * size) + self.intercept
+            odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+            hit = odds[:, UNKNOWN] <= (1 - NOTABLE) * odds.sum(axis=1)
+            np.add.at(edges, np.maximum(low[hit] - reach, 0), 1)
+            np.add.at(edges, np.minimum(high[hit] + reach, n), -1)
+        return np.cumsum(edges[:-1]) > 0
+
     def passages(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Passages that hold enough of a notice: first word, end, family and number of its word pairs held."""
+        """Passages among the notable words that hold enough of a notice: first word, end, family and number of its word pairs held."""
         pairs = runs(words, 2)
-        at = np.flatnonzero(self.maybe[pairs >> np.uint64(48)])
+        at = np.flatnonzero(self.maybe[pairs >> np.uint64(48)] & self.notable(words)[:len(pairs)])
         at = at[np.isin(pairs[at], self.pairs)]
         text = np.searchsorted(bounds, at, "right") - 1
         at, text = at[at + 1 < bounds[text + 1]], text[at + 1 < bounds[text + 1]]
@@ -174,10 +206,14 @@ def train_licence_model(docs: DataFrame, id_column: str = "doc_id", text_column:
     smallest hashes. Paragraphs that hold a known notice are left out of it. A third is kept apart
     to set the probability from which text counts as a family.
     """
-    chosen = (docs.select(F.xxhash64(F.lit(seed), id_column).alias("draw"), F.col(text_column).alias("text")).dropna()
-              .select("draw", F.element_at(F.split("text", "\n"), -1).alias("last"), F.split("text", "\n")[0].alias("first"))
-              .orderBy("draw", "first").limit(SAMPLE_PARAGRAPHS // 2).collect())
-    prose = [text[:2000] for row in chosen for text in (row["first"], row["last"])]
+    drawn = F.pmod(F.xxhash64(F.lit(seed), id_column, text_column), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    wanted = SAMPLE_PARAGRAPHS // 2
+    # About twice as many as wanted pass the threshold, however many documents there are.
+    least = 2 * wanted / max(docs.count(), 1)
+    line = lambda k: F.substring(F.element_at(F.split("text", "\n"), k), 1, SAMPLE_CHARACTERS)
+    chosen = (docs.select(drawn.alias("draw"), F.col(text_column).alias("text")).where(F.col("draw") < least).dropna()
+              .select("draw", line(-1).alias("last"), line(1).alias("first")).orderBy("draw", "first").limit(wanted).collect())
+    prose = [text for row in chosen for text in (row["first"], row["last"])]
     blank = LicenceModel(np.zeros((UNKNOWN + 1, FEATURES)), np.zeros(UNKNOWN + 1), 0.0)
     hasher = WordHasher(PUNCTUATION)
     prose = [text for text in prose if np.isin(runs(hasher(pa.array([text]))[0], 2), blank.pairs).sum() < 2]
@@ -218,9 +254,10 @@ def _scan(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]
 def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licence notices in each document.
 
-    Every passage that holds most of a known notice, on one line or over several, gets the
-    probability of each family from its words and word pairs. It counts if the notice's own family
-    is the likeliest and reaches the model's threshold; all other text is unknown.
+    The model gives every run of words, on one line or over several, the probability of each family from
+    its words and word pairs. Where a run may be a licence, passages that hold most of a known notice are
+    judged by themselves. One counts if the notice's own family is the likeliest and reaches
+    the model's threshold; all other text is unknown.
 
     Returns a row for each row of ``docs``: the id, ``families`` (sorted, each once) and
     ``notices`` (paragraph: the line it starts on, from 0; family; probability). Null and empty texts have none. Equal

@@ -148,8 +148,8 @@ def with_witnesses(leaves: DataFrame, group_column: str = "source", order_column
     ``before`` and ``after`` the node on the way up, joined. Rows that share group and order stand side by side, by
     their digests; equal rows are leaves of their own. An empty table has no root and gives no rows.
     """
-    rows = leaves.select(F.col(group_column).alias("group"), F.col(order_column).alias("order"), F.col(leaf_column).alias("node"),
-                         F.struct("*").alias("row"))
+    rows = staged(leaves.select(F.col(group_column).alias("group"), F.col(order_column).alias("order"), F.col(leaf_column).alias("node"),
+                                F.struct("*").alias("row")), "digests")
     return _climb(*_numbered(rows, ["order", "node"]))
 
 

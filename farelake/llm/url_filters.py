@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from farelake.llm.staging import staged
 
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-LINKED_HOST = r"""(?i)href\s{0,9}=\s{0,9}["']?https?://([^/?#"'\s>]+)"""
+LINKED_HOST = r"""(?i)href\s{0,9}=\s{0,9}["']?(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-STEPS = 10
+TOLERANCE = 1e-3  # ranks have settled when a step moves less than this share of all rank
 
 
 def _lower(column):
@@ -22,8 +23,9 @@ def _lower(column):
 def host_links(pages: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``share`` of the source's links, from ``pages`` (host, html).
 
-    A host is also tied to the domain above it, both ways, down to two labels: they
-    belong to one owner even where no page says so.
+    A host is also tied to the domains above it, both ways, if these have pages themselves: they
+    belong to one owner even where no page says so. A suffix under which anybody can register
+    a name has none, and ties nobody.
     """
     linked = staged(
         pages.select(F.col("host").alias("source"),
@@ -35,6 +37,7 @@ def host_links(pages: DataFrame) -> DataFrame:
              .select(F.explode(F.sequence(F.lit(1), F.size("labels") - 2)).alias("k"), "labels")
              .select(F.array_join(F.expr("slice(labels, k, size(labels))"), ".").alias("lower"),
                      F.array_join(F.expr("slice(labels, k + 1, size(labels))"), ".").alias("upper")).distinct())
+    above = above.join(pages.select(F.col("host").alias("upper")).distinct(), "upper", "left_semi")
     every = (linked.union(above.select("lower", "upper", F.lit(1))).union(above.select("upper", "lower", F.lit(1)))
              .where("source != target and source != '' and target != ''")
              .groupBy("source", "target").agg(F.sum("n").alias("n")))
@@ -51,15 +54,21 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of all number columns of ``seeds`` (kind, host, ...) over ``links``.
 
     ``links`` has ``kind``, ``source``, ``target`` and ``share``; rank moves along links of its own kind only.
-    Each step is written to the shared folder, so that plans stay small.
+    Steps go on until ranks have settled. Each is written to the shared folder, so that plans stay small.
     """
     names = [name for name in seeds.columns if name not in ("kind", "host")]
     start = ranks = staged(seeds.select("kind", "host", *[((1 - DAMPING) * F.col(name)).alias(name) for name in names]), "ranks")
-    for _ in range(STEPS):
+    nothing = [F.lit(0.0).alias(f"old_{name}") for name in names]
+    while True:
         moved = links.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"]).select(
             "kind", F.col("target").alias("host"), *[(DAMPING * F.col("share") * F.col(name)).alias(name) for name in names])
-        ranks = staged(start.union(moved).groupBy("kind", "host").agg(*[F.sum(name).alias(name) for name in names]), "ranks")
-    return ranks
+        old = ranks.select("kind", "host", *[F.lit(0.0).alias(name) for name in names], *[F.col(name).alias(f"old_{name}") for name in names])
+        step = staged(start.union(moved).select("*", *nothing).union(old).groupBy("kind", "host").agg(
+            *[F.sum(name).alias(name) for name in names + [f"old_{name}" for name in names]]), "ranks")
+        ranks = step.select("kind", "host", *names)
+        change = [F.sum(F.abs(F.col(name) - F.col(f"old_{name}"))) <= TOLERANCE * F.sum(name) for name in names]
+        if step.agg(F.coalesce(reduce(lambda a, b: a & b, change), F.lit(True))).first()[0]:
+            return ranks
 
 
 def _host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:

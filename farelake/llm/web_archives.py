@@ -20,12 +20,14 @@ INDEX = "file string, offset bigint, length bigint, page_id bigint, url string,
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string"
 READ_GAP = 64 << 10  # bytes between two records that one read passes over
 READ_BYTES = 8 << 20
-SPLIT_BYTES = 64 << 20  # part of an archive that one group of reads covers
+SPLIT_BYTES = 4 << 20  # part of an archive that one group of reads covers
+TASK_BYTES = 16 << 20  # of records that one task reads, about
 DATE = "1970-01-01T00:00:00Z"
 
 
 def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", uri))
+    """The file system and path of a folder; Hadoop's names for S3 are known by the plain one here."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^(file:)?/+", "file:///", uri)))
 
 
 def _record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -127,5 +129,6 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     revisits), and ``payload_bytes`` and ``payload_digest`` of the full payload.
     """
     part = F.floor(F.col("offset") / SPLIT_BYTES)
-    return (index.select("file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES  # a number, so that the small index isn't read in one task
+    return (index.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
             .mapInArrow(lambda batches: _read(batches, folder), RECORDS))

@@ -1,8 +1,11 @@
 import base64
 import hashlib
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from farelake.llm.chat_format import conversation_digests, read_examples, reply_examples
-from farelake.llm.url_filters import judge_urls
+from farelake.llm.url_filters import host_links, judge_urls, propagate
 from farelake.llm.web_archives import read_records, write_archives
 
 # Made-up chat turns; some try to open or close turns by themselves.
@@ -56,3 +59,34 @@ def test_longest_rule_wins_and_distrust_spreads_against_links(spark):
         3: ("x.good.org", "/en/1", "x.good.org/en/", "allow"), 4: ("good.org", "", None, "allow"), 5: ("", "", None, "allow"),
         6: ("", "", None, "allow"), 7: ("other.example", "/", None, "allow")}
     assert judge_urls(df.where("false"), rules).count() == 0
+
+
+def test_a_public_suffix_ties_no_hosts_and_own_domains_do(spark):
+    urls = ["http://bad.co.uk/", "http://good.co.uk/", "http://evil.test/", "http://shop.evil.test/"]
+    pages = spark.createDataFrame([(k, url, "") for k, url in enumerate(urls)], "page_id int, url string, html string")
+    rules = spark.createDataFrame([("block", "bad.co.uk", "/"), ("block", "evil.test", "/x")], "action string, host string, path string")
+    assert [r.verdict for r in judge_urls(pages, rules).orderBy("page_id").collect()] == ["block", "allow", "allow", "allow"]
+    linked = host_links(pages.select(F.regexp_extract("url", "//(.*)/", 1).alias("host"), F.lit("<a href='//far.test/x'>").alias("html")))
+    assert {(r.source, r.target) for r in linked.collect()} == {
+        ("bad.co.uk", "far.test"), ("good.co.uk", "far.test"), ("evil.test", "far.test"), ("shop.evil.test", "far.test"),
+        ("evil.test", "shop.evil.test"), ("shop.evil.test", "evil.test")}
+
+
+def test_ranks_settle_where_a_plain_calculation_does(spark):
+    rng = np.random.default_rng(3)
+    hosts = [f"h{k}" for k in range(30)]
+    # A chain of thirty hosts, longer than a few steps reach, with links back and forth.
+    edges = sorted({(k, k + 1) for k in range(29)} | {tuple(map(int, rng.integers(0, 30, 2))) for _ in range(15)})
+    out = np.bincount([a for a, _ in edges], minlength=30)
+    links = spark.createDataFrame([("trust", hosts[a], hosts[b], 1 / float(out[a])) for a, b in edges], "kind string, source string, target string, share double")
+    start = np.zeros(30)
+    start[0] = 5.0
+    expected = np.zeros(30)
+    for _ in range(500):
+        moved = np.zeros(30)
+        for a, b in edges:
+            moved[b] += expected[a] / out[a]
+        expected = 0.15 * start + 0.85 * moved
+    found = {r.host: r.marked for r in propagate(links, spark.createDataFrame([("trust", "h0", 5.0)], "kind string, host string, marked double")).collect()}
+    assert sum(abs(found.get(host, 0.0) - rank) for host, rank in zip(hosts, expected, strict=True)) < 0.01 * expected.sum()
+    assert found["h29"] > 0

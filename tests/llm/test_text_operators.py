@@ -183,6 +183,10 @@ def test_licences_are_told_apart_on_held_out_notices(spark):
     held_out = [
         ("This repository is released under the MIT License.", ["mit"]), ("Code licensed under the Apache License, Version 2.0", ["apache"]),
         ("This manual is licensed under the GNU General Public License, version 3", ["gpl"]),
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/", ["apache"]), ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["gpl"]),
+        ("Distributed under the terms of the GPL v2.", ["gpl"]), ("License: MIT", ["mit"]),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", ["isc"]),
+        ("This is free and unencumbered software released into the public domain.", ["unlicense"]),
         ("He has a licence to drive and a version of the truth.", []), (sentence(9, 40), []), (None, []), ("", []),
     ]
     corpus = documents(spark, [*[sentence(k, 40) for k in range(200)], None, ""])
