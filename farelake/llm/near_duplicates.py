@@ -203,7 +203,8 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
     """Pairs of owners in one index list that may hold similar sets.
 
     Lists run from entries with many tokens left in their set to entries with few.
-    From the first that has too few left for the set at hand, the rest is skipped.
+    From the first that has too few left for the set at hand, the rest is skipped, and so is a
+    rest in which even the smallest set would be too large for what is left.
     """
     for table in by_group(batches, "range"):
         entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
@@ -212,12 +213,16 @@ def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         entries = entries[np.lexsort((-entries["left"].astype(np.int64), entries["token"]))]
         token, owner = entries["token"], entries["owner"]
         size, left = entries["size"].astype(np.int64), entries["left"].astype(np.int64)
+        # The smallest size from each entry to the end of its list; later lists count as larger.
+        shift = np.cumsum(np.diff(token, prepend=token[:1]) != 0) * (size.max(initial=0) + 1)
+        smallest = np.minimum.accumulate((size + shift)[::-1])[::-1] - shift
         at, step, found = np.arange(len(entries)), 0, [np.zeros((0, 2), np.int64)]
         while len(at):
             step += 1
             at = at[at + step < len(entries)]
             other = at + step
-            reach = (token[at] == token[other]) & (100 * left[other] >= percent * size[at])
+            reach = ((token[at] == token[other]) & (100 * left[other] >= percent * size[at])
+                     & ((100 + percent) * left[other] >= percent * (size[at] + smallest[other])))
             at, other = at[reach], other[reach]
             fits = (100 + percent) * left[other] >= percent * (size[at] + size[other])
             a, b = owner[at[fits]], owner[other[fits]]

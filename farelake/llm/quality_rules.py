@@ -37,20 +37,18 @@ def _with_repeated_words(counted: DataFrame) -> DataFrame:
     """Replace ``words`` (hashes) by ``n_repeat_words``: those in three-word windows that a text holds twice or more.
 
     Texts without an equal pair of windows are done after one look. In the others, each
-    window becomes a number whose quotient by ``n_words`` is its hash and whose
-    remainder is its place, so that one sort brings equal windows together.
+    window's hash goes with its place, so that one sort brings equal windows together.
     """
-    n, at_most = F.col("n_words"), F.lit(3).cast("bigint")
-    windows = F.slice(F.transform("words", lambda word, at: F.shiftright(
-        F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)), 1)), 1, F.greatest(n - 2, F.lit(0)).cast("int"))
+    at_most = F.lit(3)
+    windows = F.slice(F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))),
+                      1, F.greatest(F.col("n_words") - 2, F.lit(0)).cast("int"))
     hashed = counted.withColumn("windows", windows).drop("words")
     numbered = hashed.withColumn("windows", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.sort_array(F.transform("windows", lambda window, at: window - F.pmod(window, n) + at))))
-    start = lambda window: window - F.pmod(window, n)
+        F.sort_array(F.transform("windows", lambda window, at: F.struct(window.alias("hash"), at.alias("at"))))))
     repeated = F.filter("windows", lambda window, at: (
-        (start(window) == start(F.get("windows", at + 1))) | (start(window) == start(F.get("windows", at - 1)))))
-    places = numbered.withColumn("places", F.sort_array(F.transform(repeated, lambda window: F.pmod(window, n)))).drop("windows")
+        (window["hash"] == F.get("windows", at + 1)["hash"]) | (window["hash"] == F.get("windows", at - 1)["hash"])))
+    places = numbered.withColumn("places", F.sort_array(F.transform(repeated, lambda window: window["at"]))).drop("windows")
     reach = F.transform("places", lambda place, at: F.least(at_most, F.get("places", at + 1) - place))  # least skips null
     total = F.aggregate(reach, F.lit(0).cast("bigint"), lambda a, b: a + b)
     return places.withColumn("n_repeat_words", F.coalesce(total, F.lit(0))).drop("places")
