@@ -23,9 +23,9 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "text")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each document as one value with a stored ``key`` of its own, as ids may be missing or shared."""
-    return staged(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed")
+def _with_digest(docs: DataFrame) -> DataFrame:
+    """Each document as one value with a 128-bit ``digest`` of all its columns, as ids may be missing or shared."""
+    return docs.select(F.struct(F.xxhash64("*"), F.xxhash64(F.lit(1), "*")).alias("digest"), F.struct("*").alias("document"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    keyed = _keyed(docs)
+    # Stored, as the numbers would change with the number of executors.
+    keyed = staged(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed")
     first = near_duplicates(keyed.select("key", "document.text"), "key").where("key = component_id").select("key")
     return keyed.join(first, "key", "left_semi").select("document.*")
 
@@ -47,18 +48,20 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights."""
-    keyed = _keyed(docs)
-    copies = mix_sources(keyed.select("key", "document.text", "document.source"), id_column="key").where("copies > 0").select("key", "copies")
-    taken = keyed.join(copies, "key").select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select("document.*")
+    """Repeat or leave out documents so that the sources reach their weights; equal rows fare alike."""
+    known = _with_digest(docs)
+    copies = mix_sources(known.select("digest", "document.text", "document.source"), id_column="digest").groupBy("digest").agg(
+        F.max("copies").cast("int").alias("copies"))
+    taken = known.join(copies.where("copies > 0"), "digest")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document, and each repetition of one, its ``shard`` and ``slot``; columns of these names are replaced."""
-    keyed = _keyed(docs.drop("shard", "slot"))
-    places = assign_shards(keyed.select("key", "document.text"), id_column="key").select("key", "shard", "slot")
-    return keyed.join(places, "key").select("document.*", "shard", "slot")
+    known = _with_digest(docs.drop("shard", "slot"))
+    places = assign_shards(known.select("digest", "document.text"), id_column="digest").groupBy("digest").agg(
+        F.collect_list(F.struct("shard", "slot")).alias("places"))
+    return known.dropDuplicates(["digest"]).join(places, "digest").select("document.*", F.inline("places"))
 
 
 STAGES = [
