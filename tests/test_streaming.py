@@ -4,6 +4,7 @@ import os
 from farelake.operators.offers import OFFER_COLUMNS, distinct_offers, flatten_offers
 from farelake.operators.quotes import QUOTE_COLUMNS, first_arrivals
 from farelake.streaming import jobs
+from farelake.streaming.watches import watch_prices
 from helpers import document, documents_df, element, ts
 from test_quotes import QUOTE_SCHEMA, quote
 
@@ -98,3 +99,34 @@ def test_late_fetch_attempts_count(spark, scratch):
                                f"{scratch}/cp", max_files=1)
     total = spark.read.parquet(f"{scratch}/windows").where("day(window_start) = 1").agg({"attempts": "sum", "failures": "sum"})
     assert sorted(total.first()) == [2, 3]
+
+
+def test_travellers_are_notified_once_of_the_first_lower_price(spark, scratch):
+    t, travel = ts(2024, 5, 2), dt.date(2024, 6, 1)
+
+    def fare(doc_id, hours, economy, **more):
+        landed = {"landed": t + dt.timedelta(hours=more.pop("landed"))} if "landed" in more else {}
+        return document(doc_id, [element(date=more.pop("date", "2024-06-01"), amounts=(economy, None, None, None), **more)],
+                        fetched=t + dt.timedelta(hours=hours), **landed)
+
+    quotes = [
+        [quote(1, t), quote(2, t, price="70.00"), quote(3, t, currency=None), quote(4, t, origin="XXX"), quote(1, t)],
+        [quote(1, t + dt.timedelta(days=2), price="999.00"), quote(5, t), quote(6, t + dt.timedelta(hours=5))],  # 5 comes late, 1 again
+        [quote(7, t, fare_class="First")],
+    ]
+    documents = [
+        [fare(1, -1, "10.00"), fare(2, 1, "100.00"), fare(3, 2, "90.00"), fare(4, 3, "80.00", landed=2.5), fare(5, 1, "20.00", one_way=False)],
+        [fare(3, 2, "90.00"), fare(6, 4, "70.00"), fare(7, 4, "5.00", currency="USD"), fare(8, 5, "5.00", date="2024-06-02")],
+        [fare(9, 30, "60.00"), fare(10, 31, "50.00"), fare(11, 32, "1.00", landed=24 * 31)],  # the last one landed after the journey
+    ]
+    frames = [spark.createDataFrame(rows, QUOTE_SCHEMA) for rows in quotes]
+    airports = spark.createDataFrame([("LHR",), ("CDG",)], "iata_code string")
+    for k in range(3):  # the streams stop and go on with each arrival
+        land_files(spark, [frames[k]], f"{scratch}/quotes", start=k)
+        land_files(spark, [documents_df(spark, documents[k])], f"{scratch}/documents", start=k)
+        for _ in range(2):
+            notices = watch_prices(spark, f"{scratch}/quotes/*", frames[0].schema, f"{scratch}/documents/*", airports, f"{scratch}/watch", max_files=1)
+    got = {r.quote_id: (str(r.quoted_price), str(r.lower_price)) for r in spark.read.parquet(notices).collect()}
+    assert got == {1: ("100.00", "90.00"), 2: ("70.00", "60.00"), 5: ("100.00", "90.00"), 6: ("100.00", "60.00")}
+    assert spark.read.parquet(notices).count() == 4
+    assert spark.read.parquet(notices).where("quote_id = 1").first().travel_date == travel
