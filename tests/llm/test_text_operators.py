@@ -1,5 +1,8 @@
 import collections
+import random
+import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +182,52 @@ def test_equal_lines_recur_by_their_length(spark):
     assert found == [*[f"{sentence(k, 30)}\nyes" for k in range(20, 26)], sentence(30, 20), sentence(31, 20), *texts[8:]]
 
 
+def templates_by_brute_force(line):
+    """The line as a whole, and every template that it may follow, each with the number of documents that it needs."""
+    exact = tuple(BLANK_WORDS.findall(lowered(line)))
+    words = ["0" if re.search("[0-9]", word) else word for word in exact]
+    n = len(words)
+    if n:
+        yield exact, 2 if n > 50 else max(-(-15 // n), 3 if n >= 5 else 0)
+    if n >= 5:
+        for varying in combinations(range(8), min((n - 5) // -(-n // 8), 2)):
+            cells = [None if part in varying else tuple(words[part * n // 8:(part + 1) * n // 8]) for part in range(8)]
+            fixed = [word for cell in cells if cell for word in cell]
+            if 2 * fixed.count("0") <= len(fixed):
+                yield (n, None if 0 in varying else tuple(words[:2]), tuple(cells)), 3
+
+
+def test_template_lines_match_brute_force(spark):
+    draw = random.Random(4)
+    forms = [[draw.choice("abcdefgh") * 2 for _ in range(draw.choice([2, 4, 5, 7, 9, 16, 23, 60]))] for _ in range(40)]
+
+    def line():
+        words = list(draw.choice(forms))
+        for _ in range(draw.choice([0, 1, 1, 2, 3])):
+            words[draw.randrange(len(words))] = draw.choice(["7", "8x", "yy", "zz"])
+        return " ".join(words)
+
+    texts = ["\n".join(line() for _ in range(6)) for _ in range(60)]
+    found_in = collections.defaultdict(set)
+    for k, text in enumerate(texts):
+        for each in text.split("\n"):
+            for template in templates_by_brute_force(each):
+                found_in[template].add(k)
+    kept = ["\n".join(each for each in text.split("\n") if all(len(found_in[t]) < t[1] for t in templates_by_brute_force(each))) for text in texts]
+    found = drop_template_lines(documents(spark, texts).distinct()).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == kept
+    assert 60 < sum(row["n_dropped"] for row in found) < 300
+
+
+def test_first_copy_can_stay_and_large_corpora_need_more_documents(spark):
+    fields = [f"{name} wrote this on {day} in the news section of the paper" for name, day in (("Ann", "Monday"), ("Bo", "Friday"), ("Cy", "Sunday"))]
+    docs = documents(spark, [*fields, "", None]).distinct()
+    texts = lambda **more: [row["text"] for row in drop_template_lines(docs, **more).orderBy("doc_id").collect()]
+    assert texts() == ["", "", "", "", None]
+    assert texts(keep_first=True) == [fields[0], "", "", "", None]
+    assert texts(least_share=2.0) == [*fields, "", None]  # 13 words need 5/13 of 10 documents
+
+
 def test_licences_are_told_apart_on_held_out_notices(spark):
     held_out = [
         ("This repository is released under the MIT License.", ["mit"]), ("Code licensed under the Apache License, Version 2.0", ["apache"]),
