@@ -28,13 +28,17 @@ def landed_prices(docs: DataFrame) -> DataFrame:
         *FLIGHT[:3], F.col("departure_date").alias("travel_date"), F.col("price").alias("lower_price"), "fetched_at", "landed_at")
 
 
-def lower_prices(quotes: DataFrame, prices: DataFrame) -> DataFrame:
+def lower_prices(quotes: DataFrame, prices: DataFrame, parts: int = 4) -> DataFrame:
     """Pairs of a quote and a lower price of its flight, class and currency that was fetched after its submission.
 
-    Works on tables and on streams. A quote without a currency has no pairs.
+    Works on tables and on streams. A quote without a currency has no pairs. The quotes of a flight are
+    dealt over ``parts`` tasks, each of which gets the flight's prices, so that a popular flight doesn't
+    fill one task. A stream that goes on has to keep its number of parts.
     """
-    asked = quotes.select("quote_id", *FLIGHT, "submitted_at", F.col("price").alias("quoted_price"))
-    return (asked.join(prices, FLIGHT).where("fetched_at > submitted_at and lower_price < quoted_price")
+    asked = quotes.select("quote_id", *FLIGHT, "submitted_at", F.col("price").alias("quoted_price"),
+                          F.pmod(F.hash("quote_id"), F.lit(parts)).alias("part"))
+    dealt = prices.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return (asked.join(dealt, [*FLIGHT, "part"]).where("fetched_at > submitted_at and lower_price < quoted_price")
             .select(*NOTICE_COLUMNS))
 
 
