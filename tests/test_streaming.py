@@ -1,10 +1,12 @@
 import datetime as dt
 import os
+import random
+from decimal import Decimal
 
 from farelake.operators.offers import OFFER_COLUMNS, distinct_offers, flatten_offers
 from farelake.operators.quotes import QUOTE_COLUMNS, first_arrivals
 from farelake.streaming import jobs
-from farelake.streaming.watches import watch_prices
+from farelake.streaming.watches import PRICE_SCHEMA, QUOTED_SCHEMA, first_lower_prices, watch_prices
 from helpers import document, documents_df, element, ts
 from test_quotes import QUOTE_SCHEMA, quote
 
@@ -130,3 +132,31 @@ def test_travellers_are_notified_once_of_the_first_lower_price(spark, scratch):
     assert got == {1: ("100.00", "90.00"), 2: ("70.00", "60.00"), 5: ("100.00", "90.00"), 6: ("100.00", "60.00")}
     assert spark.read.parquet(notices).count() == 4
     assert spark.read.parquet(notices).where("quote_id = 1").first().travel_date == travel
+
+
+def test_first_lower_price_equals_brute_force(spark):
+    rnd, start = random.Random(5), ts(2024, 5, 1)
+    hours = lambda most: dt.timedelta(hours=rnd.randint(0, most))
+    flights = [("A-B", "First", currency, dt.date(2024, 6, day)) for currency in ("EUR", "USD", None) for day in (1, 2)]
+    quotes = [(k, *rnd.choice(flights), start + hours(60), Decimal(rnd.randint(1, 60))) for k in range(300)]
+    prices = [(*rnd.choice(flights), Decimal(rnd.randint(1, 99)), at, at + hours(30)) for at in (start + hours(60) for _ in range(200))]
+    prices += prices[:20]  # landed twice
+    found = first_lower_prices(spark.createDataFrame(quotes, QUOTED_SCHEMA), spark.createDataFrame(prices, PRICE_SCHEMA))
+    expected = {}
+    for quote_id, *flight, submitted, quoted in quotes:
+        lower = [(landed, price, at) for *other, price, at, landed in prices if other == flight and flight[2] and at > submitted and price < quoted]
+        if lower:
+            expected[quote_id] = min(lower)
+    got = {r.quote_id: (r.landed_at.replace(tzinfo=dt.timezone.utc), r.lower_price, r.fetched_at.replace(tzinfo=dt.timezone.utc)) for r in found.collect()}
+    assert got == expected and len(expected) > 100
+
+
+def test_quotes_of_a_popular_flight_are_not_paired_with_all_its_prices(spark, capsys):
+    t = ts(2024, 5, 1)
+    flight = ("A-B", "First", "EUR", dt.date(2024, 6, 1))
+    quotes = spark.createDataFrame([(k, *flight, t, Decimal(50)) for k in range(300)], QUOTED_SCHEMA)
+    prices = spark.createDataFrame([(*flight, Decimal(40), t + dt.timedelta(hours=k), t + dt.timedelta(hours=k)) for k in range(1, 301)], PRICE_SCHEMA)
+    found = first_lower_prices(quotes, prices)
+    assert {r.fetched_at for r in found.collect()} == {dt.datetime(2024, 5, 1, 1)}
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
