@@ -88,3 +88,10 @@ def test_lowest_later_price_equals_brute_force(spark):
         if later:
             expected[quote_id] = min(later)
     assert dict(map(tuple, found.collect())) == expected and expected
+
+
+def test_quotes_of_a_popular_flight_are_not_paired_with_its_later_prices(spark, capsys):
+    flight = "route string, fare_class string, currency_code string"
+    quotes = spark.createDataFrame([], f"quote_id int, {flight}, travel_date date, submitted_at timestamp")
+    later_prices(quotes, spark.createDataFrame([], f"{flight}, departure_date date, fetched_at timestamp, price decimal(12,2)")).explain()
+    assert "Join" not in capsys.readouterr().out
