@@ -2,7 +2,7 @@ import hashlib
 import re
 
 import numpy as np
-from helpers import ODD_TEXTS, documents
+from corpus_helpers import ODD_TEXTS, documents
 from pyspark.sql import functions as F
 
 from farelake.llm.fill_in_middle import fill_in_middle, restored

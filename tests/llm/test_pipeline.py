@@ -1,6 +1,6 @@
 import corpus_pipeline
 import pytest
-from helpers import sentence
+from corpus_helpers import sentence
 
 # Columns named like those that the stages add, a missing and a shared id; all texts are made up for the test.
 COLUMNS = "doc_id bigint, text string, source string, copy int, copies int, shard int, key string"

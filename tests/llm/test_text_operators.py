@@ -17,7 +17,7 @@ from farelake.llm.near_duplicates import near_duplicates
 from farelake.llm.quality_rules import POLICIES, RULES, ablations, passes, rule_ledger
 from farelake.llm.sharding import assign_shards
 from farelake.llm.words import WordHasher
-from tests.llm.helpers import BLANK_WORDS, ODD_TEXTS, PLAIN_WORDS, documents, lowered, sentence
+from corpus_helpers import BLANK_WORDS, ODD_TEXTS, PLAIN_WORDS, documents, lowered, sentence
 
 
 def test_words_match_a_plain_split():
